@@ -62,3 +62,18 @@ def silver_order_lines(bronze_lines: DataFrame) -> DataFrame:
 def silver_clickstream(bronze_clicks: DataFrame) -> DataFrame:
     """One row per event_id: redelivered copies of an event are dropped."""
     return refine(bronze_clicks, ["event_id"], ["event_id"], (INGESTED_AT, SOURCE_FILE))
+
+
+def replay_loads(bronze_orders: DataFrame) -> DataFrame:
+    """Silver orders after applying every load, in load order, as its own upsert.
+
+    Each load's upsert source is its valid rows, one per order_id (greatest
+    updated_at, then _source_file); applied in increasing ``_ingested_at``,
+    the last load that carries an order decides its row.  That fold is
+    computed in one distributed pass: pick each load's row per order, then
+    keep the row of the latest load.  No per-load loop runs on the driver.
+    """
+    # Both steps group by order_id first, so one shuffle serves the two.
+    valid = require_not_null(bronze_orders, ORDER_REQUIRED).repartition("order_id")
+    per_load = dedupe_latest(valid, ["order_id", INGESTED_AT], ("updated_at", SOURCE_FILE))
+    return derive_order_date(dedupe_latest(per_load, ["order_id"], (INGESTED_AT,)))

@@ -23,6 +23,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.session import new_workspace
+
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -107,3 +109,13 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(name)
         return path
+
+
+def scratch_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """A warehouse of its own below the shared scratch folder.
+
+    Its databases carry a unique prefix, so runs in one session never see
+    each other's tables.
+    """
+    root = new_workspace(spark, label)
+    return Warehouse(spark, root, prefix=f"{label}_{uuid.uuid4().hex[:8]}_")
