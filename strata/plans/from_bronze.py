@@ -21,13 +21,24 @@ from strata.sources.bronze import BRONZE_TABLES, BronzeFolder
 from strata.sources.schemas import INGESTED_AT, SOURCE_FILE
 
 
+# Silver columns the gold builders and reports read; the rest stay unread.
+ORDER_COLUMNS = ["order_id", "customer_id", "order_status"]
+CUSTOMER_COLUMNS = marts.CUSTOMER_ATTRIBUTES
+PRODUCT_COLUMNS = marts.PRODUCT_ATTRIBUTES
+
+
 def silver_of(spark: SparkSession, folder: str) -> Silver:
+    """Silver tables over a bronze folder, narrowed to what gold reads.
+
+    Nothing is read until a result is asked for, and then only the bronze
+    tables and columns that result needs.
+    """
     bronze = BronzeFolder(spark, folder)
     return Silver(
-        orders=recipes.silver_orders(bronze.orders),
-        order_lines=recipes.silver_order_lines(bronze.order_lines),
-        customers=recipes.silver_customers(bronze.customers),
-        products=recipes.silver_products(bronze.products),
+        orders=lambda: recipes.silver_orders(bronze.orders, ORDER_COLUMNS),
+        order_lines=lambda: recipes.silver_order_lines(bronze.order_lines),
+        customers=lambda: recipes.silver_customers(bronze.customers, CUSTOMER_COLUMNS),
+        products=lambda: recipes.silver_products(bronze.products, PRODUCT_COLUMNS),
     )
 
 
@@ -148,7 +159,7 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def orders_without_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Silver orders with no line at all in bronze order lines."""
     bronze = BronzeFolder(spark, folder)
-    return marts.orders_without_lines(recipes.silver_orders(bronze.orders), bronze.order_lines)
+    return marts.orders_without_lines(recipes.silver_orders(bronze.orders, ORDER_COLUMNS), bronze.order_lines)
 
 
 def revenue_by_country_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import Callable, Union
 
 from pyspark.sql import DataFrame
 
@@ -10,14 +10,42 @@ from strata.operators import marts
 from strata.operators.quality import integrity_report
 
 
-@dataclass
+Table = Union[DataFrame, Callable[[], DataFrame]]
+
+
 class Silver:
-    """The silver tables gold is built from."""
+    """The silver tables gold is built from.
+
+    Each table is a DataFrame or a function returning one, called only when
+    a builder needs that table.
+    """
+
+    def __init__(self, orders: Table, order_lines: Table, customers: Table | None = None,
+                 products: Table | None = None):
+        self._tables = {"orders": orders, "order_lines": order_lines,
+                        "customers": customers, "products": products}
+
+    def _get(self, name: str) -> DataFrame:
+        table = self._tables[name]
+        if table is None:
+            raise ValueError(f"silver {name} was not given")
+        return table if isinstance(table, DataFrame) else table()
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._get("orders")
+
+    @property
+    def order_lines(self) -> DataFrame:
+        return self._get("order_lines")
 
-    orders: DataFrame
-    order_lines: DataFrame
-    customers: DataFrame | None = None
-    products: DataFrame | None = None
+    @property
+    def customers(self) -> DataFrame:
+        return self._get("customers")
+
+    @property
+    def products(self) -> DataFrame:
+        return self._get("products")
 
     @property
     def fact_sales(self) -> DataFrame:

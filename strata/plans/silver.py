@@ -30,24 +30,36 @@ SILVER_KEYS = {
 }
 
 
-def refine(bronze: DataFrame, keys, required, order_by=VERSION_ORDER) -> DataFrame:
-    """Require columns, then keep the latest version per key."""
+def refine(bronze: DataFrame, keys, required, order_by=VERSION_ORDER, columns=None) -> DataFrame:
+    """Require columns, then keep the latest version per key.
+
+    ``columns`` narrows the result to the columns a consumer needs (keys and
+    ordering columns are always kept).  The narrowing happens before the
+    latest-version pick, so the scan reads only those columns; ties on every
+    ordering value are then broken among the kept columns.
+    """
+    if columns is not None:
+        named = {c for c in order_by if isinstance(c, str)}
+        wanted = set(keys) | set(required) | named | set(columns)
+        bronze = bronze.select(*[c for c in bronze.columns if c in wanted])
     return dedupe_latest(require_not_null(bronze, required), keys, order_by)
 
 
-def silver_orders(bronze_orders: DataFrame) -> DataFrame:
+def silver_orders(bronze_orders: DataFrame, columns=None) -> DataFrame:
     """Orders with both ids, latest version per order_id, plus order_date."""
-    return derive_order_date(refine(bronze_orders, ["order_id"], ORDER_REQUIRED))
+    if columns is not None:
+        columns = set(columns) | {"order_timestamp"}
+    return derive_order_date(refine(bronze_orders, ["order_id"], ORDER_REQUIRED, columns=columns))
 
 
-def silver_customers(bronze_customers: DataFrame) -> DataFrame:
+def silver_customers(bronze_customers: DataFrame, columns=None) -> DataFrame:
     """Customers with an id, latest version per customer_id, values as written."""
-    return refine(bronze_customers, ["customer_id"], ["customer_id"])
+    return refine(bronze_customers, ["customer_id"], ["customer_id"], columns=columns)
 
 
-def silver_products(bronze_products: DataFrame) -> DataFrame:
+def silver_products(bronze_products: DataFrame, columns=None) -> DataFrame:
     """Products with an id, latest version per product_id; NaN prices kept."""
-    return refine(bronze_products, ["product_id"], ["product_id"])
+    return refine(bronze_products, ["product_id"], ["product_id"], columns=columns)
 
 
 def silver_order_lines(bronze_lines: DataFrame) -> DataFrame:

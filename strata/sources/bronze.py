@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.sources.schemas import FEEDS, with_lineage
+
 # Feed name -> bronze table name in a bronze folder.
 BRONZE_TABLES = {
     "orders": "order_records",
@@ -22,10 +24,21 @@ def bronze_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+# Bronze table name -> its declared schema (business and lineage columns).
+BRONZE_SCHEMAS = {table: with_lineage(FEEDS[feed]) for feed, table in BRONZE_TABLES.items()}
+
+
 def read_bronze(spark: SparkSession, folder: str, feed_or_table: str) -> DataFrame:
-    """Read one bronze table from a bronze folder, by feed or table name."""
+    """Read one bronze table from a bronze folder, by feed or table name.
+
+    Known tables are read with their declared schema, so no job is spent
+    reading Parquet footers to learn it.
+    """
     table = BRONZE_TABLES.get(feed_or_table, feed_or_table)
-    return spark.read.parquet(bronze_path(folder, table))
+    reader = spark.read
+    if table in BRONZE_SCHEMAS:
+        reader = reader.schema(BRONZE_SCHEMAS[table])
+    return reader.parquet(bronze_path(folder, table))
 
 
 class BronzeFolder:
