@@ -2,6 +2,8 @@
 
 from strata.functions.columns import (
     line_amount,
+    money,
+    money_sum,
     order_date_from_text,
     timestamp_from_text,
     utc_timestamp_from_text,
@@ -11,6 +13,8 @@ from strata.functions.calendar import calendar_columns
 __all__ = [
     "calendar_columns",
     "line_amount",
+    "money",
+    "money_sum",
     "order_date_from_text",
     "timestamp_from_text",
     "utc_timestamp_from_text",

@@ -10,6 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Money is summed as an exact decimal with 8 places and cast to double once,
+# at the output: double sums depend on the order partitions are combined in,
+# so the same data could give totals differing in the last digits.
+MONEY = T.DecimalType(24, 8)
 
 # A date-time as the order feeds write it: a date, 'T' or a space, a
 # 24-hour time with seconds, an optional fraction of a second and an optional
@@ -61,3 +67,13 @@ def line_amount(quantity: str | Column = "quantity",
     NULL when either is NULL, so sums only count lines that have both.
     """
     return _col(quantity).cast("double") * _col(unit_price)
+
+
+def money(amount: str | Column) -> Column:
+    """A money amount as an exact decimal; NULL (not an error) for NaN or infinity."""
+    return _col(amount).try_cast(MONEY)
+
+
+def money_sum(amount: str | Column) -> Column:
+    """Exact sum of money amounts, as a double; NULL when no amount is present."""
+    return F.sum(money(amount)).cast("double")

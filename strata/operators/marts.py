@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import calendar_columns
-from strata.functions.columns import line_amount
+from strata.functions.columns import line_amount, money, money_sum
 
 CUSTOMER_ATTRIBUTES = ["customer_id", "customer_name", "country", "customer_segment"]
 PRODUCT_ATTRIBUTES = ["product_id", "product_name", "category", "subcategory"]
@@ -75,7 +75,7 @@ def order_line_totals(silver_lines: DataFrame) -> DataFrame:
     """
     return silver_lines.groupBy("order_id").agg(
         F.count("product_id").alias("line_count"),
-        F.sum(line_amount()).alias("order_total"),
+        money_sum(line_amount()).alias("order_total"),
     )
 
 
@@ -105,7 +105,7 @@ def fact_orders(silver_orders: DataFrame, silver_lines: DataFrame) -> DataFrame:
 def _per_order(sales: DataFrame) -> DataFrame:
     # Lines of one order sit in one partition after the fact join, so this
     # combine needs no shuffle of its own and leaves one row per order.
-    return sales.groupBy("order_id", "customer_id").agg(F.sum(line_amount()).alias("_revenue"))
+    return sales.groupBy("order_id", "customer_id").agg(F.sum(money(line_amount())).alias("_revenue"))
 
 
 def kpi_summary(sales: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def kpi_summary(sales: DataFrame) -> DataFrame:
     return _per_order(sales).agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct("customer_id").alias("total_customers"),
-        F.sum("_revenue").alias("total_revenue"),
+        F.sum("_revenue").cast("double").alias("total_revenue"),
     )
 
 
@@ -125,7 +125,7 @@ def kpi_summary_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     return sales.agg(
         F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders"),
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
-        F.sum(line_amount()).alias("total_revenue"),
+        money_sum(line_amount()).alias("total_revenue"),
     )
 
 
@@ -136,7 +136,7 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     return sales.groupBy("order_date").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("quantity").alias("units"),
-        F.sum(line_amount()).alias("revenue"),
+        money_sum(line_amount()).alias("revenue"),
     )
 
 
@@ -144,7 +144,7 @@ def customer_lifetime_value(orders_fact: DataFrame) -> DataFrame:
     """Per customer: orders (lines or not), revenue, first and last order date."""
     return orders_fact.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum("order_total").alias("revenue"),
+        money_sum("order_total").alias("revenue"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
@@ -158,8 +158,8 @@ def revenue_reconciliation(sales: DataFrame, orders_fact: DataFrame, kpi: DataFr
     ``tolerance``.  The three one-row aggregates are stacked and folded into
     one row, so no join is needed.
     """
-    stacked = (sales.agg(F.sum(line_amount()).alias("v")).select(F.lit(0).alias("k"), "v")
-               .unionByName(orders_fact.agg(F.sum("order_total").alias("v")).select(F.lit(1).alias("k"), "v"))
+    stacked = (sales.agg(money_sum(line_amount()).alias("v")).select(F.lit(0).alias("k"), "v")
+               .unionByName(orders_fact.agg(money_sum("order_total").alias("v")).select(F.lit(1).alias("k"), "v"))
                .unionByName(kpi.select(F.lit(2).alias("k"), F.col("total_revenue").alias("v"))))
     row = stacked.agg(*[F.max(F.when(F.col("k") == i, F.col("v"))).alias(n)
                         for i, n in enumerate(["sales_revenue", "orders_revenue", "kpi_revenue"])])
@@ -196,11 +196,11 @@ def revenue_by_country_month(silver_orders: DataFrame, silver_lines: DataFrame,
               .join(totals, on="order_id", how="left"))
     per_customer = orders.groupBy(
         "customer_id", F.year("d").alias("year"), F.month("d").alias("month")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("revenue"))
+        F.count(F.lit(1)).alias("orders"), F.sum(money("order_total")).alias("revenue"))
     countries = silver_customers.select("customer_id", "country")
     return (per_customer.join(countries, on="customer_id", how="left")
             .groupBy("country", "year", "month")
-            .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")))
+            .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast("double").alias("revenue")))
 
 
 def revenue_by_category(sales: DataFrame, silver_products: DataFrame) -> DataFrame:
@@ -211,13 +211,13 @@ def revenue_by_category(sales: DataFrame, silver_products: DataFrame) -> DataFra
     line, and the distinct order count needs no second pass over the lines.
     """
     pairs = sales.groupBy("product_id", "order_id").agg(
-        F.sum("quantity").alias("units"), F.sum(line_amount()).alias("revenue"))
+        F.sum("quantity").alias("units"), F.sum(money(line_amount())).alias("revenue"))
     products = silver_products.select("product_id", "category", "subcategory")
     return (pairs.join(products, on="product_id", how="left")
             .groupBy("category", "subcategory")
             .agg(F.count_distinct("order_id").alias("orders"),
                  F.sum("units").alias("units"),
-                 F.sum("revenue").alias("revenue")))
+                 F.sum("revenue").cast("double").alias("revenue")))
 
 
 def top_products_by_revenue(sales: DataFrame, n: int = 20) -> DataFrame:
@@ -229,7 +229,7 @@ def top_products_by_revenue(sales: DataFrame, n: int = 20) -> DataFrame:
     """
     per_product = (sales.where(F.col("product_id").isNotNull())
                    .groupBy("product_id")
-                   .agg(F.sum(line_amount()).alias("revenue"), F.sum("quantity").alias("units"))
+                   .agg(money_sum(line_amount()).alias("revenue"), F.sum("quantity").alias("units"))
                    .where(F.col("revenue").isNotNull()))
     order = [F.col("revenue").desc(), F.col("product_id").asc()]
     top = per_product.orderBy(*order).limit(n)
