@@ -118,14 +118,18 @@ def latest_load_rows(df: DataFrame, key: str, load_col: str = INGESTED_AT) -> Da
     For records without a key of their own, such as order lines, where a
     load carries a key's complete set of rows and a later load replaces it.
     The latest load per key is found by an aggregate (partially combined on
-    each map task), and rows are kept by an equi-join on the key; adaptive
-    execution splits the partition of a key that holds many rows.  Rows
+    each map task), and rows are kept by an equi-join on the key alone;
+    adaptive execution splits the partition of a key that holds many rows.
+    The load test is written ``>=`` (equal to ``==`` against the maximum)
+    so it stays a join filter rather than a second join key: the result is
+    then partitioned by the key, and a following join on the key (the
+    sales fact) reuses that partitioning instead of shuffling again.  Rows
     with a NULL key are dropped.
     """
     latest = _helper_name(df, "_latest_load")
     loads = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(load_col).alias(latest))
     return (df.join(loads, on=key, how="inner")
-              .where(F.col(load_col) == F.col(latest))
+              .where(F.col(load_col) >= F.col(latest))
               .drop(latest)
               .select(*df.columns))
 

@@ -163,11 +163,15 @@ def orders_without_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_of(spark, folder).revenue_by_country_month()
+    silver = silver_of(spark, folder)
+    customers = recipes.silver_customers(BronzeFolder(spark, folder).customers, ["country"])
+    return marts.revenue_by_country_month(silver.orders, silver.order_lines, customers)
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_of(spark, folder).revenue_by_category()
+    silver = silver_of(spark, folder)
+    products = recipes.silver_products(BronzeFolder(spark, folder).products, ["category", "subcategory"])
+    return marts.revenue_by_category(silver.fact_sales, products)
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from strata.plans import refresh, stages
 from strata.plans import silver as recipes
-from strata.plans.from_bronze import silver_of
 from strata.sources import schemas
 from strata.sources.bronze import BronzeFolder
 from strata.sources.warehouse import scratch_warehouse
@@ -25,9 +24,8 @@ def test_incremental_silver_equals_full_recompute(spark, odd):
     for table, source in (("orders", bronze.orders), ("order_lines", bronze.order_lines)):
         stages.refresh_silver_table(wh, table, source.where(F.col("_ingested_at") < CUT))
         stages.refresh_silver_table(wh, table, source)
-    silver = silver_of(spark, odd)
-    _same(wh.scan("silver", "orders"), silver.orders)
-    _same(wh.scan("silver", "order_lines"), silver.order_lines)
+    _same(wh.scan("silver", "orders"), recipes.silver_orders(bronze.orders))
+    _same(wh.scan("silver", "order_lines"), recipes.silver_order_lines(bronze.order_lines))
     location = wh.location("silver", "orders")
     stages.refresh_silver_table(wh, "orders", bronze.orders)
     _same(wh.scan("silver", "orders"), spark.read.parquet(location))
