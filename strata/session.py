@@ -18,6 +18,10 @@ PIPELINE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Landing folders hold many small files in many folders.  Listing them
+    # runs as a Spark job with one task per folder by default (up to
+    # 10,000); a few hundred tasks each listing many folders is far cheaper.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
