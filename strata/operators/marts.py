@@ -54,14 +54,19 @@ def dim_date(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> D
     return date_spine(spark, start, end).select(*calendar_columns("calendar_date"))
 
 
+def date_spine_for_orders(silver_orders: DataFrame, date_col: str = "order_date") -> DataFrame:
+    """One row per day from the earliest to the latest order date present."""
+    bounds = silver_orders.agg(F.min(date_col).alias("_start"), F.max(date_col).alias("_end"))
+    return _spine(bounds)
+
+
 def dim_date_for_orders(silver_orders: DataFrame, date_col: str = "order_date") -> DataFrame:
     """Date dimension from the earliest to the latest order date present.
 
     The bounds are a global aggregate, so the range follows the data with
     nothing collected to the driver.  No dated orders gives no rows.
     """
-    bounds = silver_orders.agg(F.min(date_col).alias("_start"), F.max(date_col).alias("_end"))
-    return _spine(bounds).select(*calendar_columns("calendar_date"))
+    return date_spine_for_orders(silver_orders, date_col).select(*calendar_columns("calendar_date"))
 
 
 # -- facts --------------------------------------------------------------------

@@ -119,6 +119,11 @@ def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     return marts.dim_product(silver_of(spark, folder).products)
 
 
+def date_spine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day from the earliest to the latest order date of silver orders."""
+    return marts.date_spine_for_orders(silver_of(spark, folder).orders)
+
+
 def dim_date_data_range(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension over the span of order dates actually present."""
     return marts.dim_date_for_orders(silver_of(spark, folder).orders)

@@ -85,6 +85,11 @@ FROM (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1
       FROM silver_orders WHERE order_date IS NOT NULL)
 """)
 
+DATE_SPINE_SQL = _with("""
+SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS calendar_date
+FROM silver_orders WHERE order_date IS NOT NULL
+""")
+
 FACT_SALES_SQL = _with("SELECT * FROM fact_sales")
 
 FACT_ORDERS_SQL = _with("SELECT * FROM fact_orders")

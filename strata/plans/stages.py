@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import marts, quality
@@ -150,9 +150,13 @@ def silver_validation(ctx: RefreshContext) -> DataFrame:
 # -- gold ----------------------------------------------------------------------
 
 def _publish(ctx: RefreshContext, tables: dict[str, DataFrame]) -> DataFrame:
+    """Replace each gold table; rows written per table, observed during the write."""
+    rows = []
     for name, df in tables.items():
-        ctx.warehouse.overwrite(df, "gold", name)
-    return quality.row_counts({name: ctx.warehouse.scan("gold", name) for name in tables})
+        observed = Observation(f"publish_{name}")
+        ctx.warehouse.overwrite(df.observe(observed, F.count(F.lit(1)).alias("rows")), "gold", name)
+        rows.append((name, int(observed.get["rows"])))
+    return _report(ctx.spark, rows, "table_name string, row_count bigint")
 
 
 def gold_dimensions(ctx: RefreshContext) -> DataFrame:
