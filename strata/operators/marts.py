@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import calendar_columns
-from strata.functions.columns import line_amount, money, money_sum
+from strata.functions.columns import line_amount, money, money_sum, utc_timestamp_from_text
 
 CUSTOMER_ATTRIBUTES = ["customer_id", "customer_name", "country", "customer_segment"]
 PRODUCT_ATTRIBUTES = ["product_id", "product_name", "category", "subcategory"]
@@ -240,3 +240,27 @@ def top_products_by_revenue(sales: DataFrame, n: int = 20) -> DataFrame:
     top = per_product.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
                       "product_id", "revenue", "units")
+
+
+# Funnel steps in order, as clickstream event types (compared lower-cased).
+FUNNEL_STEPS = ["product_view", "add_to_cart", "checkout_start", "purchase"]
+
+
+def funnel_by_day(silver_events: DataFrame) -> DataFrame:
+    """Per event date: sessions, and sessions reaching each funnel step.
+
+    Events are first combined per (date, session) into one row of step
+    flags, so a busy session is one row by the time dates are counted.
+    Event types are compared lower-cased and trimmed; the date is that of
+    the UTC event time, NULL when unreadable; events without a session are
+    left out.  ``purchase_rate`` is purchase sessions over all sessions.
+    """
+    events = (silver_events.where(F.col("session_id").isNotNull())
+              .select(F.to_date(utc_timestamp_from_text("event_time")).alias("event_date"), "session_id",
+                      F.lower(F.trim("event_type")).alias("_type")))
+    flags = events.groupBy("event_date", "session_id").agg(
+        *[F.max((F.col("_type") == step).cast("int")).alias(step) for step in FUNNEL_STEPS])
+    per_day = flags.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.sum(F.coalesce(F.col(step), F.lit(0))).cast("long").alias(f"{step}_sessions") for step in FUNNEL_STEPS])
+    return per_day.withColumn("purchase_rate", F.col("purchase_sessions") / F.col("sessions"))

@@ -100,6 +100,13 @@ def silver_clickstream(spark: SparkSession, folder: str) -> DataFrame:
     return recipes.silver_clickstream(BronzeFolder(spark, folder).clickstream)
 
 
+def funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily funnel over silver clickstream events (redelivered copies dropped)."""
+    clicks = recipes.silver_clickstream(BronzeFolder(spark, folder).clickstream.select(
+        "event_id", "session_id", "event_type", "event_time", INGESTED_AT, SOURCE_FILE))
+    return marts.funnel_by_day(clicks)
+
+
 def clickstream_latest_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's latest clickstream event by event time (anonymous events
     form one group).  Unreadable times rank lowest."""

@@ -243,3 +243,27 @@ FROM {table} t GROUP BY _ingested_at"""
 
 LOAD_AUDIT_SQL = "\nUNION ALL".join(_load_audit(t) for t in (
     "order_records", "order_line_records", "customer_records", "product_records", "clickstream_records"))
+
+
+_EVENT_TIME = r"""CASE WHEN regexp_full_match(event_time, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,3})?Z?')
+     THEN try_strptime(replace(event_time, 'Z', ''), ['%Y-%m-%dT%H:%M:%S.%g', '%Y-%m-%dT%H:%M:%S']) END"""
+
+FUNNEL_BY_DAY_SQL = f"""
+WITH events AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id
+                                 ORDER BY _ingested_at DESC, _source_file DESC, session_id DESC NULLS LAST,
+                                          event_type DESC NULLS LAST, event_time DESC NULLS LAST) AS rn
+    FROM clickstream_records WHERE event_id IS NOT NULL) WHERE rn = 1),
+flags AS (
+  SELECT CAST({_EVENT_TIME} AS DATE) AS event_date, session_id,
+         max(CASE WHEN lower(trim(event_type)) = 'product_view' THEN 1 ELSE 0 END) AS v,
+         max(CASE WHEN lower(trim(event_type)) = 'add_to_cart' THEN 1 ELSE 0 END) AS c,
+         max(CASE WHEN lower(trim(event_type)) = 'checkout_start' THEN 1 ELSE 0 END) AS k,
+         max(CASE WHEN lower(trim(event_type)) = 'purchase' THEN 1 ELSE 0 END) AS p
+  FROM events WHERE session_id IS NOT NULL GROUP BY 1, 2)
+SELECT event_date, count(*) AS sessions, CAST(sum(v) AS BIGINT) AS product_view_sessions,
+       CAST(sum(c) AS BIGINT) AS add_to_cart_sessions, CAST(sum(k) AS BIGINT) AS checkout_start_sessions,
+       CAST(sum(p) AS BIGINT) AS purchase_sessions, sum(p) / count(*) AS purchase_rate
+FROM flags GROUP BY event_date
+"""

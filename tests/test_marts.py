@@ -76,3 +76,15 @@ def test_top_products_ranks_ties_by_id(spark):
         "order_id string, customer_id string, product_id string, order_date date, quantity bigint, unit_price double")
     got = [tuple(r) for r in marts.top_products_by_revenue(sales, 2).collect()]
     assert got == [(1, "pa", 10.0, 2), (2, "pb", 10.0, 1)]
+
+
+def test_funnel_counts_sessions_once_per_step(spark):
+    events = spark.createDataFrame(
+        [("s1", "product_view", "2025-03-01T10:00:00"), ("s1", "PRODUCT_VIEW", "2025-03-01T10:01:00.123Z"),
+         ("s1", "add_to_cart", "2025-03-01T10:02:00"), ("s1", " purchase", "2025-03-01T10:03:00"),
+         ("s2", "search", "2025-03-01T11:00:00"), (None, "purchase", "2025-03-01T12:00:00"),
+         ("s3", "purchase", "not a time")],
+        "session_id string, event_type string, event_time string")
+    got = {r.event_date: tuple(r)[1:] for r in marts.funnel_by_day(events).collect()}
+    assert got[dt.date(2025, 3, 1)] == (2, 1, 1, 0, 1, 0.5)
+    assert got[None] == (1, 0, 0, 0, 1, 1.0)
