@@ -57,6 +57,13 @@ def silver_clickstream(spark: SparkSession, folder: str) -> DataFrame:
     return _silver_table(spark, folder, "clickstream")
 
 
+def order_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Refine bronze orders into silver; the quarantined rows it dropped."""
+    ctx = _context(spark, "order_rejects")
+    _silver(spark, folder, ctx, ["orders"])
+    return ctx.warehouse.scan("silver", "orders_rejects")
+
+
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The whole silver stage; rows per silver table."""
     ctx = _context(spark, "silver_refresh")

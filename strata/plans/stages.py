@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import marts, quality
 from strata.operators.merge import merge_into, replace_groups_into
+from strata.operators.refine import rejected_rows
 from strata.plans import silver as recipes
 from strata.sources.ingest import ingest_batch
 from strata.sources.schemas import FEEDS, INGESTED_AT
@@ -99,18 +100,28 @@ def newer_loads(bronze: DataFrame, watermark) -> DataFrame:
     return bronze.where(F.col(INGESTED_AT) > F.lit(watermark))
 
 
+def quarantine_rejects(warehouse: Warehouse, table: str, bronze: DataFrame) -> None:
+    """Append the rows the completeness filter drops, with the reason, to
+    silver ``<table>_rejects``, so they can be inspected and replayed."""
+    required = recipes.SILVER_KEYS[table][1] if table in recipes.SILVER_KEYS else ("order_id",)
+    warehouse.append(rejected_rows(bronze, required), "silver", f"{table}_rejects")
+
+
 def refresh_silver_table(warehouse: Warehouse, table: str, bronze: DataFrame,
-                         incremental: bool = True) -> None:
+                         incremental: bool = True, quarantine: bool = True) -> None:
     """Merge bronze into one silver table.
 
     Incrementally, only loads newer than the table's watermark are read:
     their versions are newer than anything merged before, so upserting the
     latest of them gives the same table as refining all of bronze again.
     Records are upserted on their key; order lines replace an order's whole
-    set of lines.
+    set of lines.  With ``quarantine`` the rows dropped for missing keys go
+    to the table's rejects table.
     """
     if incremental:
         bronze = newer_loads(bronze, silver_watermark(warehouse, table))
+    if quarantine:
+        quarantine_rejects(warehouse, table, bronze)
     if table == "order_lines":
         replace_groups_into(warehouse, recipes.silver_order_lines(bronze), "silver", table, "order_id")
         return

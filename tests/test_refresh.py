@@ -99,3 +99,14 @@ def test_refresh_without_orphans_reaches_the_kpi_row(spark, small, tmp_path):
     gold_before = sales.count()
     refresh.run_refresh(ctx)
     assert wh.scan("gold", "fact_sales").count() == gold_before
+
+
+def test_rejected_rows_are_quarantined(spark, odd):
+    from strata.operators.refine import rejected_rows
+    bronze = BronzeFolder(spark, odd)
+    wh = scratch_warehouse(spark, "quarantine_test")
+    stages.refresh_silver_table(wh, "orders", bronze.orders)
+    _same(wh.scan("silver", "orders_rejects"), rejected_rows(bronze.orders, recipes.ORDER_REQUIRED))
+    kept = wh.scan("silver", "orders_rejects").count() + recipes.require_not_null(
+        bronze.orders, recipes.ORDER_REQUIRED).count()
+    assert kept == bronze.orders.count()
