@@ -60,6 +60,16 @@ def utc_timestamp_from_text(text: str | Column) -> Column:
     return timestamp_from_text(bare, "yyyy-MM-dd'T'HH:mm:ss[.SSS]")
 
 
+def utc_date_from_text(text: str | Column) -> Column:
+    """UTC calendar date of an event time text; NULL when the text is unreadable.
+
+    Taken from the text rather than by converting the instant, so it does
+    not depend on the session time zone.
+    """
+    t = _col(text)
+    return F.when(utc_timestamp_from_text(t).isNotNull(), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+
+
 def line_amount(quantity: str | Column = "quantity",
                 unit_price: str | Column = "unit_price") -> Column:
     """Revenue of one order line: quantity times unit price.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import calendar_columns
-from strata.functions.columns import line_amount, money, money_sum, utc_timestamp_from_text
+from strata.functions.columns import line_amount, money, money_sum, utc_date_from_text
 
 CUSTOMER_ATTRIBUTES = ["customer_id", "customer_name", "country", "customer_segment"]
 PRODUCT_ATTRIBUTES = ["product_id", "product_name", "category", "subcategory"]
@@ -256,7 +256,7 @@ def funnel_by_day(silver_events: DataFrame) -> DataFrame:
     left out.  ``purchase_rate`` is purchase sessions over all sessions.
     """
     events = (silver_events.where(F.col("session_id").isNotNull())
-              .select(F.to_date(utc_timestamp_from_text("event_time")).alias("event_date"), "session_id",
+              .select(utc_date_from_text("event_time").alias("event_date"), "session_id",
                       F.lower(F.trim("event_type")).alias("_type")))
     flags = events.groupBy("event_date", "session_id").agg(
         *[F.max((F.col("_type") == step).cast("int")).alias(step) for step in FUNNEL_STEPS])

@@ -125,7 +125,9 @@ def gate_non_empty(tables: dict[str, DataFrame]) -> list:
 def latest_load_report(tables: dict[str, DataFrame], run_start: dt.datetime | str) -> DataFrame:
     """Rows each table received in the latest run (loads at or after ``run_start``).
 
-    Columns: table_name, latest_rows, passed (latest_rows > 0).
+    Pass ``run_start`` as a time-zone-aware datetime to name an instant; text
+    is read in the session time zone.  Columns: table_name, latest_rows,
+    passed (latest_rows > 0).
     """
     start = F.lit(run_start).cast(T.TimestampType())
     parts = [df.agg(F.count_if(F.col(INGESTED_AT) >= start).alias("latest_rows"))
