@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.columns import timestamp_from_text, utc_timestamp_from_text
 from strata.sources.schemas import INGESTED_AT, SOURCE_FILE
 
 
@@ -160,3 +161,32 @@ def load_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)
+
+
+def arrival_delays(tables: dict, late_after_hours: float = 24.0) -> DataFrame:
+    """How late records reach bronze, per table.
+
+    ``tables`` maps a table name to (DataFrame, source time column), the
+    source time being when the source last changed the record.  Columns:
+    table_name, row_count, timed_rows (rows with a readable source time),
+    late_rows (loaded more than ``late_after_hours`` after the source time)
+    and max_delay_hours.  One global aggregate per table, combined on each
+    map task.
+    """
+    parts = []
+    for name, (df, source_time) in tables.items():
+        delay = (F.unix_micros(F.col(INGESTED_AT)) - F.unix_micros(source_time)) / F.lit(3.6e9)
+        parts.append(df.select(delay.alias("_delay")).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count("_delay").alias("timed_rows"),
+            F.count_if(F.col("_delay") > late_after_hours).alias("late_rows"),
+            F.max("_delay").alias("max_delay_hours"),
+        ).select(F.lit(name).alias("table_name"), "row_count", "timed_rows", "late_rows", "max_delay_hours"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def source_time(text_col: str, event: bool = False):
+    """Source modification time of a bronze row, read as UTC."""
+    if event:
+        return utc_timestamp_from_text(text_col)
+    return timestamp_from_text(F.col(text_col), "yyyy-MM-dd'T'HH:mm:ss")

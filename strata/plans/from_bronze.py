@@ -222,3 +222,18 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, files and reloads per bronze table and load."""
     return quality.load_audit(_all_bronze(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after the source changed a record it reached bronze, per table.
+
+    Orders, customers and products carry the source's updated_at; clickstream
+    events carry their event time.  Order lines carry no source time.
+    """
+    bronze = BronzeFolder(spark, folder)
+    return quality.arrival_delays({
+        "order_records": (bronze.orders, quality.source_time("updated_at")),
+        "customer_records": (bronze.customers, quality.source_time("updated_at")),
+        "product_records": (bronze.products, quality.source_time("updated_at")),
+        "clickstream_records": (bronze.clickstream, quality.source_time("event_time", event=True)),
+    })

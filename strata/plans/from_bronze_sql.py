@@ -267,3 +267,19 @@ SELECT event_date, count(*) AS sessions, CAST(sum(v) AS BIGINT) AS product_view_
        CAST(sum(p) AS BIGINT) AS purchase_sessions, sum(p) / count(*) AS purchase_rate
 FROM flags GROUP BY event_date
 """
+
+
+
+def _late(table: str, source_time: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS row_count, count(d) AS timed_rows,
+       count(*) FILTER (WHERE d > 24) AS late_rows, max(d) AS max_delay_hours
+FROM (SELECT (epoch_us(_ingested_at) - epoch_us({source_time})) / 3.6e9 AS d FROM {table})"""
+
+
+_UPDATED = "CAST(try_strptime(updated_at || '+00:00', '%Y-%m-%dT%H:%M:%S%z') AS TIMESTAMPTZ)"
+
+LATE_ARRIVALS_SQL = "\nUNION ALL".join([
+    _late("order_records", _UPDATED), _late("customer_records", _UPDATED), _late("product_records", _UPDATED),
+    _late("clickstream_records", f"CAST(({_EVENT_TIME}) || '+00:00' AS TIMESTAMPTZ)"),
+])

@@ -12,7 +12,7 @@ CHECKED = [
     "kpi_summary", "daily_sales", "customer_lifetime_value", "revenue_reconciliation",
     "orders_without_lines", "revenue_by_country_month", "revenue_by_category",
     "top_products_by_revenue", "integrity_report", "find_orphans", "find_orphan_lines",
-    "find_orphan_line_products", "row_count", "load_audit", "funnel_by_day",
+    "find_orphan_line_products", "row_count", "load_audit", "funnel_by_day", "late_arrivals",
 ]
 
 
