@@ -1,6 +1,7 @@
 """Silver stages, incremental runs and the daily refresh over sample tables."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -100,6 +101,17 @@ def test_refresh_without_orphans_reaches_the_kpi_row(spark, small, tmp_path):
     refresh.run_refresh(ctx)
     assert wh.scan("gold", "fact_sales").count() == gold_before
 
+    # A later load brings an order whose customer never arrives (made up for
+    # the check): the orphan gate fails and gold keeps the previous run.
+    published = wh.scan("gold", "fact_sales").collect()
+    spark.createDataFrame([("ORD-NEW", "CUS-UNKNOWN", "2026-07-01T10:00:00Z", "created", "2026-07-01T10:00:00")],
+                          "order_id string, customer_id string, order_timestamp string, order_status string, "
+                          "updated_at string").write.json(f"{root}/orders/late")
+    later = stages.RefreshContext(wh, root, ingested_at=dt.datetime(2026, 7, 2, 9))
+    states = {o.task: o.state for o in refresh.run_refresh(later)}
+    assert states["silver_validation"] == "failed" and states["gold_facts"] == "skipped"
+    assert Counter(wh.scan("gold", "fact_sales").collect()) == Counter(published)
+
 
 def test_rejected_rows_are_quarantined(spark, odd):
     from strata.operators.refine import rejected_rows
