@@ -26,8 +26,10 @@ def _context(spark: SparkSession, label: str) -> stages.RefreshContext:
 
 def _silver(spark: SparkSession, folder: str, ctx: stages.RefreshContext, tables) -> None:
     bronze = BronzeFolder(spark, folder)
-    for t in tables:
-        stages.refresh_silver_table(ctx.warehouse, t, bronze.table(_BRONZE_OF_SILVER[t]))
+    ctx.warehouse.ensure_layer("silver")
+    stages.concurrently(
+        lambda t=t: stages.refresh_silver_table(ctx.warehouse, t, bronze.table(_BRONZE_OF_SILVER[t]))
+        for t in tables)
 
 
 def _silver_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -10,6 +10,7 @@ when a gate raises.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -56,6 +57,22 @@ class RefreshContext:
         return self.warehouse.spark
 
 
+def concurrently(actions):
+    """Run independent Spark actions from a few driver threads; their results in order.
+
+    Writes to different tables do not depend on each other.  Submitting them
+    together lets the jobs of small tables fill cores a single job leaves
+    idle.  Each action is still one ordinary distributed Spark job, and the
+    first error is raised once all have finished.
+    """
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
 def _report(spark: SparkSession, rows, schema: str) -> DataFrame:
     # Reports hold one row per table or task: a handful of values.
     return spark.createDataFrame(rows, schema)
@@ -140,8 +157,8 @@ def silver_incremental_processing(ctx: RefreshContext, bronze: dict[str, DataFra
                                   tables=SILVER_TABLES, incremental: bool = True) -> DataFrame:
     """Refine bronze orders, customers, products and lines into silver; rows per table."""
     bronze = bronze or bronze_tables(ctx)
-    for table in tables:
-        refresh_silver_table(ctx.warehouse, table, bronze[table], incremental)
+    ctx.warehouse.ensure_layer("silver")
+    concurrently(lambda t=t: refresh_silver_table(ctx.warehouse, t, bronze[t], incremental) for t in tables)
     return silver_row_counts(ctx.warehouse, tables)
 
 
@@ -162,11 +179,14 @@ def silver_validation(ctx: RefreshContext) -> DataFrame:
 
 def _publish(ctx: RefreshContext, tables: dict[str, DataFrame]) -> DataFrame:
     """Replace each gold table; rows written per table, observed during the write."""
-    rows = []
-    for name, df in tables.items():
+    ctx.warehouse.ensure_layer("gold")
+
+    def publish(name: str, df: DataFrame):
         observed = Observation(f"publish_{name}")
         ctx.warehouse.overwrite(df.observe(observed, F.count(F.lit(1)).alias("rows")), "gold", name)
-        rows.append((name, int(observed.get["rows"])))
+        return name, int(observed.get["rows"])
+
+    rows = concurrently(lambda n=n, d=d: publish(n, d) for n, d in tables.items())
     return _report(ctx.spark, rows, "table_name string, row_count bigint")
 
 

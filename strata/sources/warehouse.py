@@ -56,6 +56,10 @@ class Warehouse:
     def name(self, layer: str, table: str) -> str:
         return f"{self.database(layer)}.{table}"
 
+    def ensure_layer(self, layer: str) -> None:
+        """Create the layer's database if it does not exist yet."""
+        self._ensure_database(layer)
+
     def _ensure_database(self, layer: str) -> None:
         if layer in self._ready:
             return
