@@ -93,15 +93,15 @@ def _upsert_on_keys(target: DataFrame, source: DataFrame, keys: list[str], check
 def _upsert_on_condition(target: DataFrame, source: DataFrame, condition, check: bool) -> DataFrame:
     cond = F.expr(condition) if isinstance(condition, str) else condition
     cols = target.columns
-    t = target.withColumn("_target_row", F.monotonically_increasing_id()).alias("target")
-    s = source.alias("source")
-    matches = t.join(s, cond, "left_semi").select("_target_row")
     if check:
-        pairs = t.join(s, cond, "inner").groupBy("target._target_row").count()
+        # Number the target rows only to count each one's matches; a row
+        # matched twice refuses the merge before anything is written.
+        numbered = target.withColumn("_target_row", F.monotonically_increasing_id()).alias("target")
+        pairs = numbered.join(source.alias("source"), cond, "inner").groupBy("target._target_row").count()
         if pairs.where(F.col("count") > 1).limit(1).count():
             raise AmbiguousMergeError(f"merge refused: several source rows match one target row on {condition}")
-    kept = t.join(matches, "_target_row", "left_anti").select(*[F.col(f"target.{c}") for c in cols])
-    return kept.unionByName(source.select(*cols))
+    kept = target.alias("target").join(source.alias("source"), cond, "left_anti")
+    return kept.select(*cols).unionByName(source.select(*cols))
 
 
 def replace_key_groups(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
