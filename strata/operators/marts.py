@@ -69,6 +69,21 @@ def dim_date_for_orders(silver_orders: DataFrame, date_col: str = "order_date")
     return date_spine_for_orders(silver_orders, date_col).select(*calendar_columns("calendar_date"))
 
 
+def dim_date_covering(silver_orders: DataFrame, start: dt.date | str, end: dt.date | str,
+                      date_col: str = "order_date") -> DataFrame:
+    """Date dimension over a standard calendar, widened to cover every order date.
+
+    The range runs from the earlier of ``start`` and the first order date to
+    the later of ``end`` and the last order date, so facts never point at a
+    day the dimension lacks.
+    """
+    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+    bounds = silver_orders.agg(
+        F.least(lo, F.coalesce(F.min(date_col), lo)).alias("_start"),
+        F.greatest(hi, F.coalesce(F.max(date_col), hi)).alias("_end"))
+    return _spine(bounds).select(*calendar_columns("calendar_date"))
+
+
 # -- facts --------------------------------------------------------------------
 
 def order_line_totals(silver_lines: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from strata.functions.columns import utc_timestamp_from_text
 from strata.operators import marts, quality, refine
 from strata.plans import silver as recipes
 from strata.plans.gold import Silver
+from strata.plans.stages import CALENDAR_END, CALENDAR_START
 from strata.sources.bronze import BRONZE_TABLES, BronzeFolder
 from strata.sources.schemas import INGESTED_AT, SOURCE_FILE
 
@@ -131,6 +132,11 @@ def date_spine(spark: SparkSession, folder: str) -> DataFrame:
     return marts.date_spine_for_orders(silver_of(spark, folder).orders)
 
 
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold date dimension: the 2024-2027 calendar, widened to every order date present."""
+    return marts.dim_date_covering(silver_of(spark, folder).orders, CALENDAR_START, CALENDAR_END)
+
+
 def dim_date_data_range(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension over the span of order dates actually present."""
     return marts.dim_date_for_orders(silver_of(spark, folder).orders)

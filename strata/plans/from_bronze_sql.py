@@ -90,6 +90,17 @@ SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1
 FROM silver_orders WHERE order_date IS NOT NULL
 """)
 
+DIM_DATE_SQL = _with("""
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS calendar_date,
+       CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day_of_month,
+       dayname(d) AS day_name
+FROM (SELECT unnest(generate_series(least(DATE '2024-01-01', coalesce(min(order_date), DATE '2024-01-01')),
+                                    greatest(DATE '2027-12-31', coalesce(max(order_date), DATE '2027-12-31')),
+                                    INTERVAL 1 DAY)) AS d
+      FROM silver_orders)
+""")
+
 FACT_SALES_SQL = _with("SELECT * FROM fact_sales")
 
 FACT_ORDERS_SQL = _with("SELECT * FROM fact_orders")

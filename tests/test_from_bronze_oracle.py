@@ -8,7 +8,7 @@ from tests.bags import assert_same_bag
 CHECKED = [
     "table_scan", "require_not_null", "order_rejects", "dedupe_latest", "derive_order_date",
     "conform_schema", "silver_clickstream", "clickstream_latest_per_customer", "dim_customer",
-    "dim_product", "date_spine", "dim_date_data_range", "fact_sales", "fact_orders", "order_line_totals",
+    "dim_product", "date_spine", "dim_date", "dim_date_data_range", "fact_sales", "fact_orders", "order_line_totals",
     "kpi_summary", "daily_sales", "customer_lifetime_value", "revenue_reconciliation",
     "orders_without_lines", "revenue_by_country_month", "revenue_by_category",
     "top_products_by_revenue", "integrity_report", "find_orphans", "find_orphan_lines",

@@ -88,3 +88,12 @@ def test_funnel_counts_sessions_once_per_step(spark):
     got = {r.event_date: tuple(r)[1:] for r in marts.funnel_by_day(events).collect()}
     assert got[dt.date(2025, 3, 1)] == (2, 1, 1, 0, 1, 0.5)
     assert got[None] == (1, 0, 0, 0, 1, 1.0)
+
+
+def test_dim_date_covering_widens_to_the_orders(spark):
+    orders = spark.createDataFrame([(dt.date(2023, 12, 30),), (None,)], "order_date date")
+    df = marts.dim_date_covering(orders, "2024-01-01", "2024-01-03")
+    assert [r.date_key for r in df.orderBy("calendar_date").collect()] == [
+        20231230, 20231231, 20240101, 20240102, 20240103]
+    none = spark.createDataFrame([], "order_date date")
+    assert marts.dim_date_covering(none, "2024-01-01", "2027-12-31").count() == 1461
