@@ -80,12 +80,13 @@ def replay_loads(bronze_orders: DataFrame) -> DataFrame:
     """Silver orders after applying every load, in load order, as its own upsert.
 
     Each load's upsert source is its valid rows, one per order_id (greatest
-    updated_at, then _source_file); applied in increasing ``_ingested_at``,
-    the last load that carries an order decides its row.  That fold is
-    computed in one distributed pass: pick each load's row per order, then
-    keep the row of the latest load.  No per-load loop runs on the driver.
+    updated_at, then _source_file), and applying loads in increasing
+    ``_ingested_at`` lets the last load that carries an order decide its
+    row.  That fold picks, per order, the row first in (``_ingested_at``,
+    ``updated_at``, ``_source_file``) descending, so it runs as one top-1
+    pass per order: distributed, with the limit applied on each map task
+    before the shuffle, and no per-load loop on the driver.
     """
-    # Both steps group by order_id first, so one shuffle serves the two.
-    valid = require_not_null(bronze_orders, ORDER_REQUIRED).repartition("order_id")
-    per_load = dedupe_latest(valid, ["order_id", INGESTED_AT], ("updated_at", SOURCE_FILE))
-    return derive_order_date(dedupe_latest(per_load, ["order_id"], (INGESTED_AT,)))
+    valid = require_not_null(bronze_orders, ORDER_REQUIRED)
+    last_load_wins = (INGESTED_AT, "updated_at", SOURCE_FILE)
+    return derive_order_date(dedupe_latest(valid, ["order_id"], last_load_wins))
