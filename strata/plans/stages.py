@@ -81,11 +81,16 @@ def _report(spark: SparkSession, rows, schema: str) -> DataFrame:
 # -- bronze --------------------------------------------------------------------
 
 def bronze_ingestion(ctx: RefreshContext) -> DataFrame:
-    """Append every landing folder to its bronze table; rows ingested per feed."""
+    """Append every landing folder to its bronze table; rows ingested per feed.
+
+    All feeds of one run carry the same ``_ingested_at``: the context's, or
+    the time the task started.
+    """
+    stamp = ctx.ingested_at or dt.datetime.now(dt.timezone.utc)
     rows = []
     for feed, (folder, table, fmt) in ctx.feeds.items():
         n = ingest_batch(ctx.warehouse, f"{ctx.landing_root.rstrip('/')}/{folder}", table, fmt,
-                         schema=FEEDS[feed], ingested_at=ctx.ingested_at)
+                         schema=FEEDS[feed], ingested_at=stamp)
         rows.append((table, n))
     return _report(ctx.spark, rows, "table_name string, rows_ingested bigint")
 
