@@ -10,9 +10,13 @@ from pyspark.sql import SparkSession
 # Settings every job of the pipeline relies on.  Adaptive execution re-plans
 # joins at runtime: it turns a sort-merge join into a broadcast only once the
 # shuffled side has been measured below the threshold, splits skewed join
-# partitions and coalesces small shuffle partitions.
+# partitions and coalesces small shuffle partitions.  Broadcasts chosen
+# before running, from size estimates, are turned off: every broadcast then
+# rests on a measured size, and a side that grows past it is shuffled.
 PIPELINE_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
