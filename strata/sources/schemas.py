@@ -80,7 +80,3 @@ FEEDS = {
 def with_lineage(schema: T.StructType) -> T.StructType:
     """The bronze schema of a feed: its business columns plus lineage."""
     return T.StructType(list(schema.fields) + LINEAGE_FIELDS)
-
-
-def business_columns(schema: T.StructType) -> list[str]:
-    return [f.name for f in schema.fields if f.name not in (INGESTED_AT, SOURCE_FILE)]
