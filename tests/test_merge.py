@@ -73,3 +73,15 @@ def test_upsert_latest_never_goes_back(spark):
     source = spark.createDataFrame([(1, 3, "older"), (2, 4, "newer")], "k int, ver int, v string")
     got = sorted(tuple(r) for r in upsert_latest(target, source, ["k"], ["ver"]).collect())
     assert got == [(1, 5, "new"), (2, 4, "newer")]
+
+
+def test_failed_snapshot_write_keeps_the_table(spark):
+    from pyspark.sql import functions as F
+    wh = scratch_warehouse(spark, "failed_write")
+    wh.publish_snapshot(spark.createDataFrame([(1, "a")], SCHEMA), "silver", "t")
+    # A made-up failure in the middle of the write.
+    broken = spark.createDataFrame([(2, "b")], SCHEMA).withColumn(
+        "v", F.when(F.col("k") == 2, F.raise_error(F.lit("boom"))).otherwise(F.col("v")))
+    with pytest.raises(Exception):
+        merge_into(wh, broken, "silver", "t", keys=["k"])
+    assert _rows(wh.scan("silver", "t")) == [(1, "a")]

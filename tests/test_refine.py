@@ -115,3 +115,12 @@ def test_conform_casts_adds_and_drops(spark):
     assert out[0].n == 7 and out[0].tier is None
     assert out[1].signup is None and out[1].updated is None and out[1].n is None
     assert conform(df, schema).columns == ["id", "signup", "updated", "n", "tier"]
+
+
+def test_conform_strict_raises_on_bad_text(spark):
+    import pytest
+    df = spark.createDataFrame([("2024-02-30",)], "d string")
+    schema = T.StructType([T.StructField("d", T.DateType())])
+    assert conform(df, schema).first().d is None
+    with pytest.raises(Exception):
+        conform(df, schema, strict=True).collect()
