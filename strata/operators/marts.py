@@ -130,7 +130,14 @@ def _per_order(sales: DataFrame) -> DataFrame:
 
 def kpi_summary(sales: DataFrame) -> DataFrame:
     """One row: total_orders, total_customers (exact distinct counts over the
-    sales fact) and total_revenue.  An empty fact gives (0, 0, NULL)."""
+    sales fact) and total_revenue.  An empty fact gives (0, 0, NULL).
+
+    The distinct counts run over per-order rows, not lines.  Spark computes
+    the fact once, expands each per-order row per distinct count and
+    combines on each map task before the exchange, so about one row per
+    order is shuffled.  Counting orders and customers in separate branches
+    would run the fact join twice.
+    """
     return _per_order(sales).agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct("customer_id").alias("total_customers"),
