@@ -49,16 +49,25 @@ def ingestion_metadata(df: DataFrame, ingested_at: dt.datetime | str | None = No
 
 def read_landing(spark: SparkSession, path: str, file_format: str = "json",
                  schema: T.StructType | None = None, multi_line: bool = False,
-                 options: dict[str, str] | None = None) -> DataFrame:
+                 options: dict[str, str] | None = None,
+                 corrupt_record_column: str | None = None) -> DataFrame:
     """Read a landing folder.
 
     ``multi_line`` is for files that each hold one JSON document, such as a
     JSON array spread over many lines.  It is off by default: turned on
     against JSON Lines files it would keep only each file's first record.
+
+    A malformed JSON or CSV record becomes a row of NULLs.  Name a
+    ``corrupt_record_column`` to keep such a record's raw text in that
+    column (NULL for good records), so bad input stays visible in bronze.
+    ``options={"mode": "FAILFAST"}`` fails the read instead.
     """
     opts = dict(FORMAT_OPTIONS.get(file_format, {}))
     if multi_line:
         opts["multiLine"] = "true"
+    if corrupt_record_column and schema is not None:
+        opts["columnNameOfCorruptRecord"] = corrupt_record_column
+        schema = T.StructType(list(schema.fields) + [T.StructField(corrupt_record_column, T.StringType())])
     opts.update(options or {})
     reader = spark.read.format(file_format).options(**opts)
     if schema is not None:
@@ -70,14 +79,15 @@ def ingest_batch(warehouse: Warehouse, source_path: str, table: str, file_format
                  schema: T.StructType | None = None, multi_line: bool = False,
                  options: dict[str, str] | None = None,
                  ingested_at: dt.datetime | str | None = None,
-                 layer: str = "bronze") -> int:
+                 layer: str = "bronze", corrupt_record_column: str | None = None) -> int:
     """Append one landing folder to a bronze table; return the rows read.
 
     Not idempotent by design: every run appends every file again with a
     new ``_ingested_at``.  The checkpointed stream in
     ``strata.streaming.ingest`` is the exactly-once path.
     """
-    df = read_landing(warehouse.spark, source_path, file_format, schema, multi_line, options)
+    df = read_landing(warehouse.spark, source_path, file_format, schema, multi_line, options,
+                      corrupt_record_column)
     df = ingestion_metadata(df, ingested_at)
     observed = Observation(f"ingest_{table}")
     df = df.observe(observed, F.count(F.lit(1)).alias("rows"))

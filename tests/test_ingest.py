@@ -89,3 +89,15 @@ def test_stream_restart_reads_only_new_files(spark, tmp_path):
     _write(landing, "b.json", json.dumps(RECORDS[3]) + "\n")
     ingest_stream(wh, str(landing), "t", checkpoint, SCHEMA)
     assert wh.scan("bronze", "t").count() == 4
+
+
+def test_malformed_records_can_be_kept_as_text(spark, tmp_path):
+    landing = tmp_path / "bad"
+    # Made-up landing file with one truncated record.
+    _write(landing, "a.json", json.dumps(RECORDS[0]) + "\n" + '{"id": "x", "qty": ' + "\n")
+    df = read_landing(spark, str(landing), "json", SCHEMA, corrupt_record_column="_corrupt_record")
+    rows = sorted(df.collect(), key=lambda r: r._corrupt_record or "")
+    assert rows[0].id == "a" and rows[0]._corrupt_record is None
+    assert rows[1].id is None and rows[1]._corrupt_record.startswith('{"id": "x"')
+    with pytest.raises(Exception):
+        read_landing(spark, str(landing), "json", SCHEMA, options={"mode": "FAILFAST"}).collect()
