@@ -147,8 +147,11 @@ def kpi_summary(sales: DataFrame) -> DataFrame:
 
 def kpi_summary_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     """The KPI row with HyperLogLog++ distinct counts, in one pass with no
-    distinct shuffle.  With the default ``rsd`` the estimates stay well
-    within 5% of the exact counts; revenue stays exact."""
+    distinct shuffle.  With the default ``rsd`` (1% standard error) the
+    estimates stay within 5% of the exact counts with near certainty;
+    revenue stays exact.  The 16K-register sketch costs a fixed few seconds
+    of code generation per query, whatever the data size.  A looser ``rsd``
+    is cheaper but only 0.02 or tighter keeps 5% beyond two standard errors."""
     return sales.agg(
         F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders"),
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
