@@ -108,18 +108,30 @@ def bronze_validation(ctx: RefreshContext) -> DataFrame:
 
 # -- silver --------------------------------------------------------------------
 
-def silver_watermark(warehouse: Warehouse, table: str):
-    """Greatest ``_ingested_at`` already merged into a silver table, or None."""
+# Table property holding the greatest bronze load (``_ingested_at`` as
+# microseconds since the epoch) already merged into a silver table.
+WATERMARK_PROPERTY = "strata.loaded_through_micros"
+
+
+def silver_watermark(warehouse: Warehouse, table: str) -> int | None:
+    """Greatest ``_ingested_at`` already merged into a silver table, in microseconds.
+
+    Read from the table's properties, recorded by each merge; a table
+    without the property is scanned once.  None when the table is absent.
+    """
     if not warehouse.exists("silver", table):
         return None
-    return warehouse.scan("silver", table).agg(F.max(INGESTED_AT)).first()[0]
+    recorded = warehouse.table_property("silver", table, WATERMARK_PROPERTY)
+    if recorded is not None:
+        return int(recorded)
+    return warehouse.scan("silver", table).agg(F.unix_micros(F.max(INGESTED_AT))).first()[0]
 
 
-def newer_loads(bronze: DataFrame, watermark) -> DataFrame:
+def newer_loads(bronze: DataFrame, watermark: int | None) -> DataFrame:
     """Bronze rows of loads after the watermark; the filter reaches the scan."""
     if watermark is None:
         return bronze
-    return bronze.where(F.col(INGESTED_AT) > F.lit(watermark))
+    return bronze.where(F.col(INGESTED_AT) > F.timestamp_micros(F.lit(watermark)))
 
 
 def quarantine_rejects(warehouse: Warehouse, table: str, bronze: DataFrame) -> None:
@@ -136,22 +148,35 @@ def refresh_silver_table(warehouse: Warehouse, table: str, bronze: DataFrame,
     Incrementally, only loads newer than the table's watermark are read:
     their versions are newer than anything merged before, so upserting the
     latest of them gives the same table as refining all of bronze again.
-    Records are upserted on their key; order lines replace an order's whole
-    set of lines.  With ``quarantine`` the rows dropped for missing keys go
-    to the table's rejects table.
+    When there is no newer load nothing is rewritten.  Records are upserted
+    on their key; order lines replace an order's whole set of lines.  With
+    ``quarantine`` the rows dropped for missing keys go to the table's
+    rejects table.  The watermark is recorded after the data is committed:
+    a run stopped in between leaves it low, and the next run merges those
+    loads again, which changes nothing.
     """
-    if incremental:
-        bronze = newer_loads(bronze, silver_watermark(warehouse, table))
+    watermark = silver_watermark(warehouse, table) if incremental else None
+    fresh = newer_loads(bronze, watermark)
+    through_col = F.unix_micros(F.max(INGESTED_AT)).alias("through")
     if quarantine:
-        quarantine_rejects(warehouse, table, bronze)
-    if table == "order_lines":
-        replace_groups_into(warehouse, recipes.silver_order_lines(bronze), "silver", table, "order_id")
+        seen = Observation(f"silver_{table}_loads")
+        quarantine_rejects(warehouse, table, fresh.observe(seen, through_col))
+        through = seen.get["through"]
+    else:
+        through = fresh.agg(through_col).first()["through"]
+    if through is None and warehouse.exists("silver", table):
         return
-    build = {"orders": recipes.silver_orders, "customers": recipes.silver_customers,
-             "products": recipes.silver_products, "clickstream": recipes.silver_clickstream}[table]
-    keys = recipes.SILVER_KEYS[table][0]
-    # The refined source holds one row per key by construction.
-    merge_into(warehouse, build(bronze), "silver", table, keys=keys, check=False)
+    if table == "order_lines":
+        replace_groups_into(warehouse, recipes.silver_order_lines(fresh), "silver", table, "order_id")
+    else:
+        build = {"orders": recipes.silver_orders, "customers": recipes.silver_customers,
+                 "products": recipes.silver_products, "clickstream": recipes.silver_clickstream}[table]
+        keys = recipes.SILVER_KEYS[table][0]
+        # The refined source holds one row per key by construction.
+        merge_into(warehouse, build(fresh), "silver", table, keys=keys, check=False)
+    if through is not None:
+        warehouse.set_table_property("silver", table, WATERMARK_PROPERTY,
+                                     str(max(through, watermark or through)))
 
 
 def silver_row_counts(warehouse: Warehouse, tables=SILVER_TABLES) -> DataFrame:

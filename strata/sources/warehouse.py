@@ -80,6 +80,15 @@ class Warehouse:
                 .filter("col_name = 'Location'").collect())
         return rows[0]["data_type"]
 
+    def table_property(self, layer: str, table: str, key: str) -> str | None:
+        """A table property from the catalog, or None when it is not set."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)}").collect()
+        values = {r["key"]: r["value"] for r in rows}
+        return values.get(key)
+
+    def set_table_property(self, layer: str, table: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
     # -- sinks -------------------------------------------------------------
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         """Append rows, creating the table on the first write."""

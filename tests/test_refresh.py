@@ -122,3 +122,18 @@ def test_rejected_rows_are_quarantined(spark, odd):
     kept = wh.scan("silver", "orders_rejects").count() + recipes.require_not_null(
         bronze.orders, recipes.ORDER_REQUIRED).count()
     assert kept == bronze.orders.count()
+
+
+def test_watermark_is_recorded_and_empty_runs_create_the_table(spark, small):
+    bronze = BronzeFolder(spark, small)
+    wh = scratch_warehouse(spark, "watermark_test")
+    nothing = bronze.orders.where("false")
+    stages.refresh_silver_table(wh, "orders", nothing)
+    assert wh.exists("silver", "orders") and wh.scan("silver", "orders").count() == 0
+    stages.refresh_silver_table(wh, "orders", bronze.orders)
+    recorded = int(wh.table_property("silver", "orders", stages.WATERMARK_PROPERTY))
+    latest = bronze.orders.agg(F.unix_micros(F.max("_ingested_at"))).first()[0]
+    assert recorded == latest == stages.silver_watermark(wh, "orders")
+    location = wh.location("silver", "orders")
+    stages.refresh_silver_table(wh, "orders", bronze.orders)
+    assert wh.location("silver", "orders") == location
