@@ -16,10 +16,6 @@ from strata.plans.from_bronze import silver_of
 from strata.sources.bronze import BronzeFolder
 from strata.sources.warehouse import scratch_warehouse
 
-_BRONZE_OF_SILVER = {"orders": "orders", "customers": "customers", "products": "products",
-                     "order_lines": "order_lines", "clickstream": "clickstream"}
-
-
 def _context(spark: SparkSession, label: str) -> stages.RefreshContext:
     return stages.RefreshContext(warehouse=scratch_warehouse(spark, label))
 
@@ -28,7 +24,7 @@ def _silver(spark: SparkSession, folder: str, ctx: stages.RefreshContext, tables
     bronze = BronzeFolder(spark, folder)
     ctx.warehouse.ensure_layer("silver")
     stages.concurrently(
-        lambda t=t: stages.refresh_silver_table(ctx.warehouse, t, bronze.table(_BRONZE_OF_SILVER[t]))
+        lambda t=t: stages.refresh_silver_table(ctx.warehouse, t, bronze.table(t))
         for t in tables)
 
 
