@@ -61,3 +61,21 @@ def test_dedupe_keeps_a_greatest_row_per_key(spark, data):
     for r in got:
         best = max((o for o, _ in groups[r.k] if o is not None), default=None)
         assert r.o == best and (r.o, r.v) in groups[r.k]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(keys, st.integers(0, 3), vals), max_size=15))
+def test_latest_load_rows_matches_brute_force(spark, data):
+    import datetime as dt
+
+    from strata.operators.refine import latest_load_rows
+    base = dt.datetime(2025, 1, 1)
+    rows = [(k, base + dt.timedelta(days=d), v) for k, d, v in data]
+    df = spark.createDataFrame(rows, "k int, _ingested_at timestamp, v string")
+    latest = {}
+    for k, t, _ in rows:
+        if k is not None:
+            latest[k] = max(latest.get(k, t), t)
+    want = Counter(r for r in rows if r[0] is not None and r[1] == latest[r[0]])
+    got = Counter(tuple(r) for r in latest_load_rows(df, "k").collect())
+    assert got == want
