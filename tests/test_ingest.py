@@ -101,3 +101,20 @@ def test_malformed_records_can_be_kept_as_text(spark, tmp_path):
     assert rows[1].id is None and rows[1]._corrupt_record.startswith('{"id": "x"')
     with pytest.raises(Exception):
         read_landing(spark, str(landing), "json", SCHEMA, options={"mode": "FAILFAST"}).collect()
+
+
+def test_inferred_stream_adds_new_columns(spark, tmp_path):
+    from strata.streaming.ingest import ingest_stream_inferred
+    wh = scratch_warehouse(spark, "inferred_test")
+    landing, checkpoint = tmp_path / "land", str(tmp_path / "ck")
+    _write(landing, "a.json", '{"id": "a", "qty": 1}\n{"id": "b", "qty": 2}\n')
+    ingest_stream_inferred(wh, str(landing), "t", checkpoint)
+    # Made-up later file that brings a column the table does not have yet.
+    _write(landing, "b.json", '{"id": "c", "qty": 3, "gift": true}\n')
+    ingest_stream_inferred(wh, str(landing), "t", checkpoint)
+    table = wh.scan("bronze", "t")
+    assert "gift" in table.columns
+    got = sorted((r.id, r.qty, r.gift) for r in table.collect())
+    assert got == [("a", 1, None), ("b", 2, None), ("c", 3, True)]
+    ingest_stream_inferred(wh, str(landing), "t", checkpoint)
+    assert wh.scan("bronze", "t").count() == 3
