@@ -123,13 +123,30 @@ def gate_non_empty(tables: dict[str, DataFrame]) -> list:
 
 # -- loads -------------------------------------------------------------------
 
-def latest_load_report(tables: dict[str, DataFrame], run_start: dt.datetime | str) -> DataFrame:
+def latest_run_start(tables: dict[str, DataFrame]):
+    """Start (00:00 UTC) of the day of the newest load in any of the tables.
+
+    One value, from a max that each table combines on its map tasks.
+    """
+    newest = reduce(DataFrame.unionByName,
+                    [df.agg(F.unix_micros(F.max(INGESTED_AT)).alias("m")) for df in tables.values()])
+    micros = newest.agg(F.max("m")).first()[0]
+    if micros is None:
+        return None
+    day = 86_400_000_000
+    return dt.datetime.fromtimestamp((micros // day) * day / 1e6, tz=dt.timezone.utc)
+
+
+def latest_load_report(tables: dict[str, DataFrame], run_start: dt.datetime | str | None = None) -> DataFrame:
     """Rows each table received in the latest run (loads at or after ``run_start``).
 
     Pass ``run_start`` as a time-zone-aware datetime to name an instant; text
-    is read in the session time zone.  Columns: table_name, latest_rows,
-    passed (latest_rows > 0).
+    is read in the session time zone.  Left out, the latest run is the day
+    of the newest load in any of the tables.  Columns: table_name,
+    latest_rows, passed (latest_rows > 0).
     """
+    if run_start is None:
+        run_start = latest_run_start(tables)
     start = F.lit(run_start).cast(T.TimestampType())
     parts = [df.agg(F.count_if(F.col(INGESTED_AT) >= start).alias("latest_rows"))
                .select(F.lit(name).alias("table_name"), "latest_rows")

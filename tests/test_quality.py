@@ -66,3 +66,13 @@ def test_latest_load_report(spark):
     got = {(r.table_name, r.latest_rows, r.passed)
            for r in quality.latest_load_report({"a": a, "b": b}, "2026-06-30 00:00:00").collect()}
     assert got == {("a", 2, True), ("b", 0, False)}
+
+
+def test_latest_run_defaults_to_the_newest_load_day(spark):
+    utc = dt.timezone.utc
+    a = spark.createDataFrame([(dt.datetime(2026, 6, 29, 9, tzinfo=utc),), (dt.datetime(2026, 6, 30, 9, tzinfo=utc),)],
+                              "_ingested_at timestamp")
+    b = spark.createDataFrame([(dt.datetime(2026, 6, 29, 9, tzinfo=utc),)], "_ingested_at timestamp")
+    assert quality.latest_run_start({"a": a, "b": b}) == dt.datetime(2026, 6, 30, tzinfo=utc)
+    got = {(r.table_name, r.latest_rows, r.passed) for r in quality.latest_load_report({"a": a, "b": b}).collect()}
+    assert got == {("a", 1, True), ("b", 0, False)}
