@@ -12,7 +12,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from strata.llm import exact_dedup, language_id, packing, personal_data, piece_encoding, quality, vector_search
+from strata.llm import (
+    exact_dedup, language_id, near_copies, packing, personal_data, piece_encoding, quality, vector_search)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,6 +71,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
+def near_equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component under links of 75 % equal word shingles."""
+    return near_copies.near_copy_groups(_table(spark, folder, "documents")).drop("text_key")
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products for every fiftieth vector, over all others."""
     vectors = _table(spark, folder, "embeddings")
