@@ -337,7 +337,8 @@ def drop_near_copies(docs: DataFrame, *, width: int = 5, threshold: int = 75, id
     """
     found = near_copy_groups(docs, width=width, threshold=threshold, id_col=id_col, text_col=text_col)
     first = (found.where("n_shingles > 0").groupBy("component_id")
-             .agg(F.min(F.struct("doc_id", "text_key")).alias("keep")).select("keep.*"))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("keep"))
+             .select("keep.doc_id", "keep.text_key"))
     keep = first.union(found.where("n_shingles = 0").select("doc_id", "text_key"))
     keep = keep.select(F.col("doc_id").alias("_keep_id"), F.col("text_key").alias("_keep_text"))
     return (docs.withColumn("_text_key", F.xxhash64(text_col))

@@ -13,14 +13,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from strata.llm import (
-    exact_dedup, language_id, near_copies, packing, personal_data, piece_encoding, quality, vector_search)
+    exact_dedup, language_id, near_copies, packing, personal_data, piece_encoding, quality,
+    repeated_bytes, repeated_sentences, vector_search)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -39,18 +40,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens placed in sequences of 4096."""
-    return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's piece ids and of the text decoded from them."""
-    encoded = piece_encoding.encode_pieces(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+    encoded = piece_encoding.encode_pieces(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def documents_without_shared_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without sentences that occur earlier."""
+    return repeated_sentences.remove_shared_sentences(_table(spark, folder, "documents"))
+
+
 def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of all with the same text."""
     return exact_dedup.find_copies(_table(spark, folder, "documents"))
@@ -92,3 +98,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score_quality(docs, weights).select(
         "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each text without strings of 100 bytes that occur earlier."""
+    left = repeated_bytes.remove_repeats(_table(spark, folder, "documents"), length=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.coalesce(F.sha2("kept", 256), F.col("text_sha256")).alias("kept_sha256"))
