@@ -1,34 +1,113 @@
 """Removal of sentences that several documents share.
 
 Every run of a few consecutive sentences is hashed, the runs of all documents
-are joined on their hashes, and a sentence goes if a run that occurs earlier
-covers it.  Long sentences count clause by clause, so that a passage is found
-even where its first and last sentence run into other text.
+meet by hash, and a sentence goes if a run that occurs earlier covers it.  Long
+sentences count clause by clause, so that a passage is found even where its
+first and last sentence run into other text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+import re
+from collections.abc import Callable, Iterator
 
-from strata.session import new_workspace
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, functions as F
+
+from strata.llm.batches import text_slices, texts_of
+from strata.llm.words import mix
 
 # Places where a sentence or clause ends; the white space stays with it.
-_ENDS = r"(?<=[.!?,;:]\s)|(?<=\n)"
+_ENDS = re.compile(r"(?<=[.!?,;:]\s)|(?<=\n)")
+# Runs one task gathers before it passes them on.
+GATHERED = 2_000_000
+_PACKED = "bucket int, hashes binary, ids binary, keys binary, places binary"
+_KINDS = {"hashes": np.uint64, "ids": np.int64, "keys": np.int64, "places": np.int32}
+
+
+def sentences_of(text: str) -> list[str]:
+    """The text cut behind each sentence or clause; nothing is lost."""
+    return _ENDS.split(text)
+
 
+def run_hashes(texts: list[str], run: int, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and place of every run of sentences that is long enough."""
+    parts = [sentences_of(text) for text in texts]
+    clean = [one.strip().lower() for own in parts for one in own]
+    hashes = np.array([xxhash.xxh3_64_intdigest(one) for one in clean], dtype=np.uint64)
+    ends = np.cumsum([0] + [len(one) for one in clean])
+    owner = np.repeat(np.arange(len(parts)), [len(own) for own in parts])
+    first = np.repeat(np.cumsum([0] + [len(own) for own in parts])[:-1], [len(own) for own in parts])
+    size = max(0, len(hashes) - run + 1)
+    value = np.zeros(size, dtype=np.uint64)
+    for i in range(run):
+        value = mix(value ^ hashes[i:i + size])
+    good = (owner[:size] == owner[run - 1:]) & (ends[run:] - ends[:size] >= min_chars)
+    return value[good], owner[:size][good], (np.arange(size) - first[:size])[good]
 
-def _sentences(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), _ENDS)
 
+def _later(hashes: np.ndarray, ids: np.ndarray, keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order by hash and position, and which of these follow an equal run."""
+    order = np.lexsort((places, keys, ids, hashes))
+    again = np.zeros(len(order), dtype=bool)
+    again[1:] = hashes[order][1:] == hashes[order][:-1]
+    # A repeated row holds the same run at the same place, which is no repeat.
+    group = np.cumsum(~again) - 1
+    first = order[~again][group]
+    again &= (ids[order] != ids[first]) | (keys[order] != keys[first]) | (places[order] != places[first])
+    return order, again
 
-def _runs(sentences: Column, run: int, min_chars: int) -> Column:
-    """Place and hashes of each run of sentences that is long enough."""
-    clean = F.transform(sentences, lambda one: F.lower(F.trim(one, F.lit(" \t\r\n"))))
-    places = F.when(F.size(sentences) >= run, F.sequence(F.lit(0), F.size(sentences) - run)).otherwise(
-        F.array().cast("array<int>"))
-    texts = F.transform(places, lambda i: F.struct(
-        i.alias("place"), F.array_join(F.slice(clean, i + 1, run), " ").alias("text")))
-    return F.transform(F.filter(texts, lambda own: F.length(own["text"]) >= min_chars), lambda own: F.struct(
-        own["place"].alias("place"), F.xxhash64(own["text"]).alias("key"), F.hash(own["text"]).alias("check")))
+
+def _index_runs(buckets: int, run: int, min_chars: int) -> Callable:
+    """Runs by hash bucket, packed.
+
+    Of equal runs gathered together only the first has to meet the others; the
+    rest are known to repeat and go to buckets below zero.  So a very common
+    passage reaches its bucket once per task.
+    """
+    def flush(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        columns = dict(zip(_KINDS, (np.concatenate(part) for part in zip(*parts))))
+        order, again = _later(*columns.values())
+        columns = {name: column[order] for name, column in columns.items()}
+        bucket = (columns["hashes"] % np.uint64(buckets)).astype(np.int64)
+        bucket[again] = -1 - bucket[again]
+        order = np.argsort(bucket, kind="stable")
+        groups = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+        rows = [(int(bucket[own[0]]), *(columns[name][own].astype(kind).tobytes() for name, kind in _KINDS.items()))
+                for own in groups]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part, kind) for part, kind in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)],
+            ["bucket", *_KINDS])
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, gathered = [], 0
+        for batch in text_slices(batches):
+            hashes, owner, places = run_hashes(texts_of(batch), run, min_chars)
+            ids, keys = (batch.column(name).to_numpy(zero_copy_only=False)[owner] for name in ("doc_id", "text_key"))
+            parts.append((hashes, ids, keys, places))
+            gathered += len(hashes)
+            if gathered >= GATHERED:
+                yield flush(parts)
+                parts, gathered = [], 0
+        if gathered:
+            yield flush(parts)
+
+    return index
+
+
+def _repeated_runs(block: pd.DataFrame) -> pd.DataFrame:
+    """Of one bucket: the runs that occur earlier."""
+    columns = {name: np.frombuffer(b"".join(block[name]), kind) for name, kind in _KINDS.items()}
+    if block["bucket"].iloc[0] < 0:
+        chosen = slice(None)
+    else:
+        order, again = _later(*columns.values())
+        chosen = order[again]
+    return pd.DataFrame({"doc_id": columns["ids"][chosen], "text_key": columns["keys"][chosen],
+                         "place": columns["places"][chosen]})
 
 
 def remove_shared_sentences(docs: DataFrame, *, run: int = 3, min_chars: int = 60, id_col: str = "doc_id",
@@ -39,29 +118,29 @@ def remove_shared_sentences(docs: DataFrame, *, run: int = 3, min_chars: int = 6
     means in a document with a smaller id, or further up in the same one; the
     first occurrence of a run stays.  Runs of ``run`` sentences shorter than
     ``min_chars`` are too common to tell anything.  A null text counts as
-    empty; rows without id come last; rows that repeat id and text get the same
-    result.
+    empty.  Ids are whole numbers; rows without id come last; rows that repeat
+    id and text get the same result.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn(
-        "text_key", F.xxhash64("text"))
-    at = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "place")
-    path = f"{new_workspace(spark, 'shared-sentences')}/runs"
-    (texts.select("doc_id", "text_key", F.explode(_runs(_sentences(F.col("text")), run, min_chars)).alias("run"))
-     .select("doc_id", "text_key", "run.*").write.option("compression", "zstd").parquet(path))
-    runs = spark.read.parquet(path)
-    # Only the first place of each repeated run is joined back, not its members.
-    first = (runs.groupBy("key", "check").agg(F.min(at).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("key", "check", "first"))
-    covered = (runs.join(first, ["key", "check"]).where(at != F.col("first"))
-               .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-               .agg(F.collect_set("place").alias("places")))
-    gone = F.array_distinct(F.flatten(F.transform("places", lambda i: F.sequence(i, i + run - 1))))
-    sentences = _sentences(F.col("text"))
-    found = texts.join(covered.withColumn("gone", gone), F.col("doc_id").eqNullSafe(F.col("_id"))
-                       & (F.col("text_key") == F.col("_key")), "left")
-    all_places = F.sequence(F.lit(0), F.size(sentences) - 1)
-    kept = F.array_join(F.transform(F.array_except(all_places, F.col("gone")), lambda i: F.get(sentences, i)), "")
-    return found.select("doc_id", F.size(sentences).alias("n_sentences"),
-                        F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
-                        F.when(F.col("gone").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept).alias("text"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last_id = (1 << 63) - 1
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(last_id)).alias("doc_id"),
+                        F.col(text_col).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    repeated = (texts.mapInArrow(_index_runs(buckets, run, min_chars), _PACKED)
+                .groupBy("bucket").applyInPandas(_repeated_runs, "doc_id long, text_key long, place int")
+                .groupBy("doc_id", "text_key").agg(F.collect_list("place").alias("places")))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            rows = []
+            for text, places in zip(texts_of(batch), batch.column("places").to_pylist()):
+                parts = sentences_of(text)
+                gone = {place + i for place in places or () for i in range(run)}
+                rows.append((len(parts), len(gone), "".join(one for i, one in enumerate(parts) if i not in gone)))
+            kinds = [pa.int64(), pa.int64(), pa.string()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(part, kind) for part, kind in zip(zip(*rows), kinds))],
+                ["doc_id", "n_sentences", "n_removed", "text"])
+
+    return (texts.join(repeated, ["doc_id", "text_key"], "left").select("doc_id", "text", "places")
+            .mapInArrow(cut, "doc_id long, n_sentences long, n_removed long, text string")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(last_id))))

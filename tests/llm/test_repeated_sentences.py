@@ -11,8 +11,8 @@ def without_shared(docs, run, min_chars):
         parts = re.split(r"(?<=[.!?,;:]\s)|(?<=\n)", text or "")
         gone = set()
         for i in range(len(parts) - run + 1):
-            own = " ".join(part.strip(" \t\r\n").lower() for part in parts[i:i + run])
-            if len(own) >= min_chars:
+            own = tuple(part.strip().lower() for part in parts[i:i + run])
+            if sum(map(len, own)) >= min_chars:
                 gone |= set(range(i, i + run)) if own in seen else set()
                 seen.add(own)
         results[doc_id] = (len(parts), len(gone), "".join(part for i, part in enumerate(parts) if i not in gone))
