@@ -2,8 +2,9 @@
 
 from strata.functions.columns import (
     line_amount,
-    money,
+    money_parts,
     money_sum,
+    money_total,
     order_date_from_text,
     timestamp_from_text,
     utc_timestamp_from_text,
@@ -13,8 +14,9 @@ from strata.functions.calendar import calendar_columns
 __all__ = [
     "calendar_columns",
     "line_amount",
-    "money",
+    "money_parts",
     "money_sum",
+    "money_total",
     "order_date_from_text",
     "timestamp_from_text",
     "utc_timestamp_from_text",

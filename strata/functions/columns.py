@@ -23,7 +23,7 @@ MONEY = T.DecimalType(24, 8)
 # here; the calendar date itself is checked by parsing it.
 DATE_TIME_TEXT = (
     r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
-    r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?$"
+    r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
 
@@ -56,7 +56,7 @@ def timestamp_from_text(text: str | Column, fmt: str) -> Column:
 def utc_timestamp_from_text(text: str | Column) -> Column:
     """Event time text ``yyyy-MM-ddTHH:mm:ss`` with optional ``.SSS`` and ``Z``, as UTC."""
     t = _col(text)
-    bare = F.regexp_replace(t, "Z$", "")
+    bare = F.regexp_replace(t, r"Z\z", "")
     return timestamp_from_text(bare, "yyyy-MM-dd'T'HH:mm:ss[.SSS]")
 
 
@@ -79,11 +79,26 @@ def line_amount(quantity: str | Column = "quantity",
     return _col(quantity).cast("double") * _col(unit_price)
 
 
-def money(amount: str | Column) -> Column:
-    """A money amount as an exact decimal; NULL (not an error) for NaN or infinity."""
-    return _col(amount).try_cast(MONEY)
+def money_parts(amount: str | Column) -> Column:
+    """Aggregate: a sum of money amounts that can be summed further.
+
+    ``exact`` is the sum of the amounts that fit the decimal, ``beyond`` the
+    double sum of those that do not (very large ones, NaN and infinity).
+    """
+    exact = _col(amount).try_cast(MONEY)
+    beyond = F.when(exact.isNull(), _col(amount).cast("double"))
+    return F.struct(F.sum(exact).alias("exact"), F.sum(beyond).alias("beyond"))
+
+
+def money_total(parts: str | Column) -> Column:
+    """Aggregate: the double total of sums made by :func:`money_parts`."""
+    exact = F.sum(_col(parts)["exact"]).cast("double")
+    beyond = F.sum(_col(parts)["beyond"])
+    return F.coalesce(exact + beyond, exact, beyond)
 
 
 def money_sum(amount: str | Column) -> Column:
-    """Exact sum of money amounts, as a double; NULL when no amount is present."""
-    return F.sum(money(amount)).cast("double")
+    """Aggregate: the sum of money amounts as a double; NULL without any amount."""
+    parts = money_parts(amount)
+    exact, beyond = parts["exact"].cast("double"), parts["beyond"]
+    return F.coalesce(exact + beyond, exact, beyond)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import calendar_columns
-from strata.functions.columns import line_amount, money, money_sum, utc_date_from_text
+from strata.functions.columns import line_amount, money_parts, money_sum, money_total, utc_date_from_text
 
 CUSTOMER_ATTRIBUTES = ["customer_id", "customer_name", "country", "customer_segment"]
 PRODUCT_ATTRIBUTES = ["product_id", "product_name", "category", "subcategory"]
@@ -125,7 +125,7 @@ def fact_orders(silver_orders: DataFrame, silver_lines: DataFrame) -> DataFrame:
 def _per_order(sales: DataFrame) -> DataFrame:
     # Lines of one order sit in one partition after the fact join, so this
     # combine needs no shuffle of its own and leaves one row per order.
-    return sales.groupBy("order_id", "customer_id").agg(F.sum(money(line_amount())).alias("_revenue"))
+    return sales.groupBy("order_id", "customer_id").agg(money_parts(line_amount()).alias("_revenue"))
 
 
 def kpi_summary(sales: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def kpi_summary(sales: DataFrame) -> DataFrame:
     return _per_order(sales).agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct("customer_id").alias("total_customers"),
-        F.sum("_revenue").cast("double").alias("total_revenue"),
+        money_total("_revenue").alias("total_revenue"),
     )
 
 
@@ -226,11 +226,11 @@ def revenue_by_country_month(silver_orders: DataFrame, silver_lines: DataFrame,
               .join(totals, on="order_id", how="left"))
     per_customer = orders.groupBy(
         "customer_id", F.year("d").alias("year"), F.month("d").alias("month")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum(money("order_total")).alias("revenue"))
+        F.count(F.lit(1)).alias("orders"), money_parts("order_total").alias("revenue"))
     countries = silver_customers.select("customer_id", "country")
     return (per_customer.join(countries, on="customer_id", how="left")
             .groupBy("country", "year", "month")
-            .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast("double").alias("revenue")))
+            .agg(F.sum("orders").alias("orders"), money_total("revenue").alias("revenue")))
 
 
 def revenue_by_category(sales: DataFrame, silver_products: DataFrame) -> DataFrame:
@@ -241,13 +241,13 @@ def revenue_by_category(sales: DataFrame, silver_products: DataFrame) -> DataFra
     line, and the distinct order count needs no second pass over the lines.
     """
     pairs = sales.groupBy("product_id", "order_id").agg(
-        F.sum("quantity").alias("units"), F.sum(money(line_amount())).alias("revenue"))
+        F.sum("quantity").alias("units"), money_parts(line_amount()).alias("revenue"))
     products = silver_products.select("product_id", "category", "subcategory")
     return (pairs.join(products, on="product_id", how="left")
             .groupBy("category", "subcategory")
             .agg(F.count_distinct("order_id").alias("orders"),
                  F.sum("units").alias("units"),
-                 F.sum("revenue").cast("double").alias("revenue")))
+                 money_total("revenue").alias("revenue")))
 
 
 def top_products_by_revenue(sales: DataFrame, n: int = 20) -> DataFrame:

@@ -124,3 +124,8 @@ def test_conform_strict_raises_on_bad_text(spark):
     assert conform(df, schema).first().d is None
     with pytest.raises(Exception):
         conform(df, schema, strict=True).collect()
+
+
+def test_date_text_with_a_trailing_newline_is_no_date(spark):
+    texts = spark.createDataFrame([("2025-03-14T09:21:33Z",), ("2025-03-14T09:21:33Z\n",)], "t string")
+    assert [r[0] is None for r in texts.select(order_date_from_text("t")).collect()] == [False, True]
