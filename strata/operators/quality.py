@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,12 +81,16 @@ def integrity_report(checks) -> DataFrame:
 def assert_no_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
                       label: str) -> bool:
     """Return True, or raise ``GateError`` with the label, orphan count and key."""
-    row = orphan_report(child, parent, child_key, parent_key, label).first()
-    if not row["passed"]:
-        raise GateError(f"{label}: found {row['orphan_count']} orphaned record(s) on {child_key}")
+    raise_on_orphans(orphan_report(child, parent, child_key, parent_key, label).first())
     return True
 
 
+def raise_on_orphans(row: Row) -> None:
+    """Raise ``GateError`` unless a row of :func:`orphan_report` passed."""
+    if not row["passed"]:
+        raise GateError(f"{row['label']} failed: {row['child_key']} has no match in {row['orphan_count']} rows")
+
+
 # -- row counts ----------------------------------------------------------------
 
 def row_count(df: DataFrame) -> DataFrame:

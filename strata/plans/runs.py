@@ -100,31 +100,29 @@ def kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return stages.kpi_refresh(ctx)
 
 
-def _gate_report(spark: SparkSession, report: DataFrame, raise_gate) -> DataFrame:
-    # The report is computed once (a few rows), then the gate decides.
-    rows = report.collect()
-    try:
-        raise_gate(rows)
-    except quality.GateError:
-        pass  # the report is the result; the failure is already in its passed column
-    return spark.createDataFrame([tuple(r) for r in rows], report.schema)
-
+def _orphan_gate(spark: SparkSession, report: DataFrame) -> DataFrame:
+    """Run the orphan gate on a report and return the report.
 
-def _raise_failed(name_col: str, what: str):
-    def gate(rows):
-        failed = [r[name_col] for r in rows if not r["passed"]]
-        if failed:
-            raise quality.GateError(f"{what}: {', '.join(failed)}")
-    return gate
+    Orphans are expected in bronze data, so a failed gate is no failure of the
+    job; its error must then name what failed, or it is raised on.
+    """
+    row = report.first()
+    try:
+        quality.raise_on_orphans(row)
+    except quality.GateError as error:
+        if row["passed"] or not all(str(row[name]) in str(error) for name in ("label", "child_key", "orphan_count")):
+            raise
+    return spark.createDataFrame([tuple(row)], report.schema)
 
 
 def bronze_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Count bronze orders, customers, products and clickstream; report and gate."""
+    """Count bronze orders, customers, products and clickstream; raise if any is empty."""
     bronze = BronzeFolder(spark, folder)
     tables = {t: bronze.table(t) for t in
               ("order_records", "customer_records", "product_records", "clickstream_records")}
-    return _gate_report(spark, quality.non_empty_report(tables),
-                        _raise_failed("table_name", "empty bronze table(s)"))
+    report = quality.non_empty_report(tables)
+    rows = quality.raise_on_failures(report, "empty bronze table(s)")
+    return spark.createDataFrame([tuple(row) for row in rows], report.schema)
 
 
 def silver_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +130,7 @@ def silver_validation(spark: SparkSession, folder: str) -> DataFrame:
     silver = silver_of(spark, folder)
     report = quality.orphan_report(silver.orders, silver.customers, "customer_id", "customer_id",
                                    "orders -> customers")
-    return _gate_report(spark, report, _raise_failed("label", "orphaned records"))
+    return _orphan_gate(spark, report)
 
 
 def gate_no_orphans(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +138,7 @@ def gate_no_orphans(spark: SparkSession, folder: str) -> DataFrame:
     bronze = BronzeFolder(spark, folder)
     report = quality.orphan_report(bronze.order_lines, bronze.orders, "order_id", "order_id",
                                    "order_lines -> orders")
-    return _gate_report(spark, report, _raise_failed("label", "orphaned records"))
+    return _orphan_gate(spark, report)
 
 
 def silver_orders_replay(spark: SparkSession, folder: str) -> DataFrame:

@@ -199,9 +199,7 @@ def silver_validation(ctx: RefreshContext) -> DataFrame:
                                    "customer_id", "customer_id", "orders -> customers")
     row = report.first()
     result = _report(ctx.spark, [tuple(row)], "label string, child_key string, orphan_count bigint, passed boolean")
-    if not row["passed"]:
-        raise quality.GateError(
-            f"{row['label']}: found {row['orphan_count']} orphaned record(s) on {row['child_key']}")
+    quality.raise_on_orphans(row)
     return result
 
 
