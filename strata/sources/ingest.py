@@ -19,10 +19,11 @@ from strata.sources.warehouse import Warehouse
 
 # Reader options per landing format.  Landing folders are nested by date, so
 # files are found recursively and no partition column is derived from the
-# folder names.  CSV files carry one header line.
+# folder names.  CSV files carry one header line; an empty field is NULL there and
+# a quoted empty field is an empty text, which needs a NULL mark no text holds.
 FORMAT_OPTIONS = {
     "json": {"recursiveFileLookup": "true"},
-    "csv": {"recursiveFileLookup": "true", "header": "true"},
+    "csv": {"recursiveFileLookup": "true", "header": "true", "nullValue": "\x00"},
     "parquet": {"recursiveFileLookup": "true"},
     "orc": {"recursiveFileLookup": "true"},
 }

@@ -47,10 +47,8 @@ def test_layouts_give_the_same_rows_and_reloads_double(spark, landings):
     assert ingest_batch(wh, str(landings / "jsonl"), "jl", "json", SCHEMA) == 4
     assert ingest_batch(wh, str(landings / "array"), "arr", "json", SCHEMA, multi_line=True) == 4
     assert ingest_batch(wh, str(landings / "csv"), "csv", "csv", SCHEMA) == 4
-    for t in ("jl", "arr"):
+    for t in ("jl", "arr", "csv"):
         assert _bag(wh.scan("bronze", t)) == want, t
-    # CSV cannot tell an empty text from NULL: both read back as NULL.
-    assert _bag(wh.scan("bronze", "csv")) == sorted((i, q, n or None) for i, q, n in want)
     ingest_batch(wh, str(landings / "jsonl"), "jl", "json", SCHEMA)
     assert wh.scan("bronze", "jl").count() == 8
 
