@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -65,13 +66,16 @@ def shared_scratch(spark: SparkSession) -> str:
 
     The cluster names its shared, fault-tolerant folder in
     ``spark.checkpoint.dir``; every executor can read it, so tables written
-    there survive the loss of any executor.  Only when the setting is absent
-    (a local test session) is a fresh temporary folder chosen and set.
+    there survive the loss of any executor.  Only a local session may leave it
+    unset; a fresh temporary folder is then chosen and set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="strata-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
