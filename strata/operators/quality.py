@@ -41,22 +41,25 @@ def find_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key
 
 
 def orphan_counts(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    """One row: child_rows and orphan_count, from a single join."""
-    keys = _parent_keys(parent, parent_key).withColumn("_has_parent", F.lit(True))
-    joined = child.select(F.col(child_key).alias("_child_key")).join(
-        keys, F.col("_child_key") == F.col("_parent_key"), "left")
+    """One row: child_rows and orphan_count.
+
+    Child rows are counted per key before the join, so a key that holds a
+    large share of them reaches it as one row.
+    """
+    keys = _parent_keys(parent, parent_key)
+    per_key = child.groupBy(F.col(child_key).alias("_child_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    joined = per_key.join(keys, F.col("_child_key") == F.col("_parent_key"), "left")
+    orphans = F.when(F.col("_parent_key").isNull(), F.col("_rows"))
     return joined.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col("_has_parent").isNull()).alias("orphan_count"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("child_rows"),
+        F.coalesce(F.sum(orphans), F.lit(0)).alias("orphan_count"),
     )
 
 
 def orphan_report(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
                   label: str) -> DataFrame:
     """One row: label, child_key, orphan_count, passed (no orphans)."""
-    counted = find_orphans(child, parent, child_key, parent_key).agg(
-        F.count(F.lit(1)).alias("orphan_count"))
-    return counted.select(
+    return orphan_counts(child, parent, child_key, parent_key).select(
         F.lit(label).alias("label"),
         F.lit(child_key).alias("child_key"),
         F.col("orphan_count"),
