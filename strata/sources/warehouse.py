@@ -7,7 +7,7 @@ hard-codes a catalog or database.  It offers the three sinks the layers use:
   Schemas do not evolve: an append with an unknown column fails and writes
   nothing.
 * ``overwrite`` -- gold: replace the whole table (rows and schema), so a rerun
-  leaves it unchanged.
+  leaves it unchanged; written as a snapshot too.
 * ``publish_snapshot`` -- silver: write the new contents to a fresh snapshot
   folder, then repoint the table at it.  A merge reads the table it replaces,
   and Spark refuses to overwrite a path that the same query reads; writing a
@@ -92,17 +92,17 @@ class Warehouse:
     # -- sinks -------------------------------------------------------------
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         """Append rows, creating the table on the first write."""
-        self._ensure_database(layer)
+        if not self.exists(layer, table):
+            self.publish_snapshot(df, layer, table)
+            return
         df.write.mode("append").format(self.file_format).saveAsTable(self.name(layer, table))
 
     def overwrite(self, df: DataFrame, layer: str, table: str) -> None:
         """Replace the table's rows and schema with ``df``.
 
-        ``df`` must not read the table it replaces; use ``publish_snapshot``
-        for that.
+        The old contents stay readable until the new ones are written.
         """
-        self._ensure_database(layer)
-        df.write.mode("overwrite").format(self.file_format).saveAsTable(self.name(layer, table))
+        self.publish_snapshot(df, layer, table)
 
     def _snapshot_path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}/snapshot-{uuid.uuid4().hex}"
@@ -110,7 +110,10 @@ class Warehouse:
     def publish_snapshot(self, df: DataFrame, layer: str, table: str) -> str:
         """Write ``df`` as a new snapshot and point the table at it.
 
-        Safe when ``df`` reads the table itself.  Returns the new location.
+        Safe when ``df`` reads the table itself.  A table with other columns
+        is replaced in the catalog once the snapshot is written.  Returns the new
+        location.  Earlier snapshots stay until the storage's own retention
+        rules remove them.
         """
         self._ensure_database(layer)
         name = self.name(layer, table)
@@ -119,7 +122,15 @@ class Warehouse:
             df.write.format(self.file_format).option("path", path).saveAsTable(name)
             return path
         df.write.format(self.file_format).save(path)
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        current = [(f.name, f.dataType) for f in self.scan(layer, table).schema]
+        if current == [(f.name, f.dataType) for f in df.schema]:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        elif self.spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} has other columns and owns its files; drop it before replacing it")
+        else:
+            # Dropping the name of a table over snapshots keeps their files.
+            self.spark.sql(f"DROP TABLE {name}")
+            self.spark.catalog.createTable(name, path, self.file_format, df.schema)
         self.spark.catalog.refreshTable(name)
         return path
 
