@@ -116,3 +116,48 @@ def test_inferred_stream_adds_new_columns(spark, tmp_path):
     assert got == [("a", 1, None), ("b", 2, None), ("c", 3, True)]
     ingest_stream_inferred(wh, str(landing), "t", checkpoint)
     assert wh.scan("bronze", "t").count() == 3
+
+
+def test_batches_and_streams_share_a_table(spark, tmp_path):
+    wh = scratch_warehouse(spark, "shared_table_test")
+    checkpoint = str(tmp_path / "ck")
+    for i, record in enumerate(RECORDS):
+        _write(tmp_path / f"land-{i}", "a.json", json.dumps(record) + "\n")
+    ingest_batch(wh, str(tmp_path / "land-0"), "t", schema=SCHEMA)
+    ingest_stream(wh, str(tmp_path / "land-1"), "t", checkpoint, SCHEMA)
+    ingest_batch(wh, str(tmp_path / "land-2"), "t", schema=SCHEMA)
+    _write(tmp_path / "land-1", "b.json", json.dumps(RECORDS[3]) + "\n")
+    ingest_stream(wh, str(tmp_path / "land-1"), "t", checkpoint, SCHEMA)
+    assert sorted(map(str, _bag(wh.scan("bronze", "t")))) == sorted(
+        str((r["id"], r["qty"], r["note"])) for r in RECORDS)
+
+
+def test_stream_stopped_before_its_commit_does_not_double_rows(spark, tmp_path):
+    wh = scratch_warehouse(spark, "stopped_stream_test")
+    _write(tmp_path / "land", "a.json", "".join(json.dumps(r) + "\n" for r in RECORDS))
+    append = wh.append
+
+    def append_and_stop(*args):
+        append(*args)
+        raise RuntimeError("stopped")
+
+    wh.append = append_and_stop
+    with pytest.raises(Exception):
+        ingest_stream(wh, str(tmp_path / "land"), "t", str(tmp_path / "ck"), SCHEMA)
+    wh.append = append
+    assert wh.scan("bronze", "t").count() == 4
+    ingest_stream(wh, str(tmp_path / "land"), "t", str(tmp_path / "ck"), SCHEMA)
+    assert wh.scan("bronze", "t").count() == 4
+
+
+def test_inferred_stream_widens_types(spark, tmp_path):
+    from strata.streaming.ingest import ingest_stream_inferred
+    wh = scratch_warehouse(spark, "widened_test")
+    landing, checkpoint = tmp_path / "land", str(tmp_path / "ck")
+    _write(landing, "a.json", '{"id": "a", "qty": 1, "item": {"sku": "x"}}\n')
+    ingest_stream_inferred(wh, str(landing), "t", checkpoint)
+    # Made-up later file: a decimal quantity and a new field of the item.
+    _write(landing, "b.json", '{"id": "b", "qty": 2.5, "item": {"sku": "y", "price": 3.5}}\n')
+    ingest_stream_inferred(wh, str(landing), "t", checkpoint)
+    got = sorted((r.id, r.qty, r.item.sku, r.item.price) for r in wh.scan("bronze", "t").collect())
+    assert got == [("a", 1.0, "x", None), ("b", 2.5, "y", 3.5)]
