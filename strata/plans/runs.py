@@ -141,6 +141,11 @@ def gate_no_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return _orphan_gate(spark, report)
 
 
+def silver_orders_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version an order has had in silver, with the time it was valid."""
+    return recipes.orders_history(BronzeFolder(spark, folder).orders)
+
+
 def silver_orders_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Silver orders as if every bronze load had been upserted in load order."""
     return recipes.replay_loads(BronzeFolder(spark, folder).orders)

@@ -8,7 +8,8 @@ one win.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from strata.operators.refine import (
     VERSION_ORDER,
@@ -30,6 +31,20 @@ SILVER_KEYS = {
 }
 
 
+def delivery_folder() -> Column:
+    """The landing folder a row's file lies in."""
+    return F.regexp_replace(SOURCE_FILE, "[^/]*$", "")
+
+
+def delivery_order() -> tuple:
+    """``VERSION_ORDER`` for runs that load several deliveries at once.
+
+    All files of a run share one ``_ingested_at``.  The landing folders, named
+    so that they sort by delivery time, then tell which delivery is the newest.
+    """
+    return (INGESTED_AT, delivery_folder().desc_nulls_last(), "updated_at", SOURCE_FILE)
+
+
 def refine(bronze: DataFrame, keys, required, order_by=VERSION_ORDER, columns=None) -> DataFrame:
     """Require columns, then keep the latest version per key.
 
@@ -45,30 +60,53 @@ def refine(bronze: DataFrame, keys, required, order_by=VERSION_ORDER, columns=No
     return dedupe_latest(require_not_null(bronze, required), keys, order_by)
 
 
-def silver_orders(bronze_orders: DataFrame, columns=None) -> DataFrame:
+def silver_orders(bronze_orders: DataFrame, columns=None, order_by=VERSION_ORDER) -> DataFrame:
     """Orders with both ids, latest version per order_id, plus order_date."""
     if columns is not None:
         columns = set(columns) | {"order_timestamp"}
-    return derive_order_date(refine(bronze_orders, ["order_id"], ORDER_REQUIRED, columns=columns))
+    return derive_order_date(refine(bronze_orders, ["order_id"], ORDER_REQUIRED, order_by, columns))
 
 
-def silver_customers(bronze_customers: DataFrame, columns=None) -> DataFrame:
+def silver_customers(bronze_customers: DataFrame, columns=None, order_by=VERSION_ORDER) -> DataFrame:
     """Customers with an id, latest version per customer_id, values as written."""
-    return refine(bronze_customers, ["customer_id"], ["customer_id"], columns=columns)
+    return refine(bronze_customers, ["customer_id"], ["customer_id"], order_by, columns)
 
 
-def silver_products(bronze_products: DataFrame, columns=None) -> DataFrame:
+def silver_products(bronze_products: DataFrame, columns=None, order_by=VERSION_ORDER) -> DataFrame:
     """Products with an id, latest version per product_id; NaN prices kept."""
-    return refine(bronze_products, ["product_id"], ["product_id"], columns=columns)
+    return refine(bronze_products, ["product_id"], ["product_id"], order_by, columns)
 
 
-def silver_order_lines(bronze_lines: DataFrame) -> DataFrame:
+def silver_order_lines(bronze_lines: DataFrame, by_delivery: bool = False) -> DataFrame:
     """Every line of each order's latest load, repeats kept.
 
     Lines have no key of their own: a load carries an order's complete set
-    of lines, and a later load replaces it.
+    of lines, and a later load replaces it.  With ``by_delivery`` each landing
+    folder counts as a load of its own (see ``delivery_order``), so an order
+    amended between two runs keeps only its newest lines.
     """
-    return latest_load_rows(require_not_null(bronze_lines, ["order_id"]), "order_id", INGESTED_AT)
+    lines = require_not_null(bronze_lines, ["order_id"])
+    if not by_delivery:
+        return latest_load_rows(lines, "order_id", INGESTED_AT)
+    delivered = lines.withColumn("_delivery", F.struct(F.col(INGESTED_AT), delivery_folder()))
+    return latest_load_rows(delivered, "order_id", "_delivery").drop("_delivery")
+
+
+def orders_history(bronze_orders: DataFrame) -> DataFrame:
+    """Every version an order has had in silver, with the time it was valid.
+
+    A load opens a version when the order's row differs from the one before in
+    any column but the lineage; ``valid_to`` is NULL for the current version.
+    """
+    valid = require_not_null(bronze_orders, ORDER_REQUIRED)
+    loads = dedupe_latest(valid, ["order_id", INGESTED_AT], ("updated_at", SOURCE_FILE))
+    state = F.struct(*[c for c in bronze_orders.columns if c not in (INGESTED_AT, SOURCE_FILE)])
+    in_time = Window.partitionBy("order_id").orderBy(INGESTED_AT)
+    opened = (loads.withColumn("_before", F.lag(state).over(in_time))
+              .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(state)).drop("_before"))
+    return (derive_order_date(opened)
+            .withColumn("valid_from", F.col(INGESTED_AT))
+            .withColumn("valid_to", F.lead(INGESTED_AT).over(in_time)))
 
 
 def silver_clickstream(bronze_clicks: DataFrame) -> DataFrame:

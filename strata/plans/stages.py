@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import marts, quality
 from strata.operators.merge import merge_into, replace_groups_into
-from strata.operators.refine import rejected_rows
+from strata.operators.refine import VERSION_ORDER, rejected_rows
 from strata.plans import silver as recipes
 from strata.sources.ingest import ingest_batch
 from strata.sources.schemas import FEEDS, INGESTED_AT
@@ -124,7 +124,12 @@ def silver_watermark(warehouse: Warehouse, table: str) -> int | None:
     recorded = warehouse.table_property("silver", table, WATERMARK_PROPERTY)
     if recorded is not None:
         return int(recorded)
-    return warehouse.scan("silver", table).agg(F.unix_micros(F.max(INGESTED_AT))).first()[0]
+    return newest_load(warehouse.scan("silver", table))
+
+
+def newest_load(df: DataFrame) -> int | None:
+    """Greatest ``_ingested_at`` in microseconds; reads that column alone."""
+    return df.agg(F.unix_micros(F.max(INGESTED_AT))).first()[0]
 
 
 def newer_loads(bronze: DataFrame, watermark: int | None) -> DataFrame:
@@ -136,13 +141,20 @@ def newer_loads(bronze: DataFrame, watermark: int | None) -> DataFrame:
 
 def quarantine_rejects(warehouse: Warehouse, table: str, bronze: DataFrame) -> None:
     """Append the rows the completeness filter drops, with the reason, to
-    silver ``<table>_rejects``, so they can be inspected and replayed."""
+    silver ``<table>_rejects``, so they can be inspected and replayed.
+
+    Loads come in order, so those up to the newest one in the rejects table
+    were quarantined by an earlier run and are left out.
+    """
     required = recipes.SILVER_KEYS[table][1] if table in recipes.SILVER_KEYS else ("order_id",)
-    warehouse.append(rejected_rows(bronze, required), "silver", f"{table}_rejects")
+    rejects = f"{table}_rejects"
+    done = newest_load(warehouse.scan("silver", rejects)) if warehouse.exists("silver", rejects) else None
+    warehouse.append(rejected_rows(newer_loads(bronze, done), required), "silver", rejects)
 
 
 def refresh_silver_table(warehouse: Warehouse, table: str, bronze: DataFrame,
-                         incremental: bool = True, quarantine: bool = True) -> None:
+                         incremental: bool = True, quarantine: bool = True,
+                         by_delivery: bool = False) -> None:
     """Merge bronze into one silver table.
 
     Incrementally, only loads newer than the table's watermark are read:
@@ -151,29 +163,30 @@ def refresh_silver_table(warehouse: Warehouse, table: str, bronze: DataFrame,
     When there is no newer load nothing is rewritten.  Records are upserted
     on their key; order lines replace an order's whole set of lines.  With
     ``quarantine`` the rows dropped for missing keys go to the table's
-    rejects table.  The watermark is recorded after the data is committed:
+    rejects table.  With ``by_delivery`` the landing folders tell apart the
+    deliveries of one load.  The watermark is recorded after the data is committed:
     a run stopped in between leaves it low, and the next run merges those
     loads again, which changes nothing.
     """
     watermark = silver_watermark(warehouse, table) if incremental else None
     fresh = newer_loads(bronze, watermark)
-    through_col = F.unix_micros(F.max(INGESTED_AT)).alias("through")
-    if quarantine:
-        seen = Observation(f"silver_{table}_loads")
-        quarantine_rejects(warehouse, table, fresh.observe(seen, through_col))
-        through = seen.get["through"]
-    else:
-        through = fresh.agg(through_col).first()["through"]
+    through = newest_load(fresh)
     if through is None and warehouse.exists("silver", table):
         return
+    if quarantine:
+        quarantine_rejects(warehouse, table, fresh)
     if table == "order_lines":
-        replace_groups_into(warehouse, recipes.silver_order_lines(fresh), "silver", table, "order_id")
+        lines = recipes.silver_order_lines(fresh, by_delivery)
+        replace_groups_into(warehouse, lines, "silver", table, "order_id")
+    elif table == "clickstream":
+        merge_into(warehouse, recipes.silver_clickstream(fresh), "silver", table, keys=["event_id"], check=False)
     else:
         build = {"orders": recipes.silver_orders, "customers": recipes.silver_customers,
-                 "products": recipes.silver_products, "clickstream": recipes.silver_clickstream}[table]
+                 "products": recipes.silver_products}[table]
         keys = recipes.SILVER_KEYS[table][0]
+        source = build(fresh, order_by=recipes.delivery_order() if by_delivery else VERSION_ORDER)
         # The refined source holds one row per key by construction.
-        merge_into(warehouse, build(fresh), "silver", table, keys=keys, check=False)
+        merge_into(warehouse, source, "silver", table, keys=keys, check=False)
     if through is not None:
         warehouse.set_table_property("silver", table, WATERMARK_PROPERTY,
                                      str(max(through, watermark or through)))
@@ -185,10 +198,15 @@ def silver_row_counts(warehouse: Warehouse, tables=SILVER_TABLES) -> DataFrame:
 
 def silver_incremental_processing(ctx: RefreshContext, bronze: dict[str, DataFrame] | None = None,
                                   tables=SILVER_TABLES, incremental: bool = True) -> DataFrame:
-    """Refine bronze orders, customers, products and lines into silver; rows per table."""
+    """Refine bronze orders, customers, products and lines into silver; rows per table.
+
+    A run loads every delivery since the last one under one ``_ingested_at``,
+    so the landing folders decide which delivery of a record is the newest.
+    """
     bronze = bronze or bronze_tables(ctx)
     ctx.warehouse.ensure_layer("silver")
-    concurrently(lambda t=t: refresh_silver_table(ctx.warehouse, t, bronze[t], incremental) for t in tables)
+    concurrently(lambda t=t: refresh_silver_table(ctx.warehouse, t, bronze[t], incremental, by_delivery=True)
+                 for t in tables)
     return silver_row_counts(ctx.warehouse, tables)
 
 

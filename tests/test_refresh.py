@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from strata.plans import refresh, stages
+from strata.plans import from_bronze, refresh, stages
 from strata.plans import silver as recipes
 from strata.sources import schemas
 from strata.sources.bronze import BronzeFolder
@@ -113,6 +113,48 @@ def test_refresh_without_orphans_reaches_the_kpi_row(spark, small, tmp_path):
     assert Counter(wh.scan("gold", "fact_sales").collect()) == Counter(published)
 
 
+def test_refresh_over_many_deliveries_equals_the_source_kpis(spark, small, tmp_path):
+    """Amended and reloaded orders arrive in one run; each counts once."""
+    root, bronze = str(tmp_path / "landing"), BronzeFolder(spark, small)
+    for feed in ("orders", "order_lines"):
+        by_load = bronze.table(feed).withColumn("load", F.date_format("_ingested_at", "yyyyMMddHHmmssSSSSSS"))
+        (by_load.drop("_ingested_at", "_source_file").repartition("load")
+         .write.partitionBy("load").json(f"{root}/{feed}"))
+    # Made-up parent rows, so that the orphan gate passes.
+    (bronze.orders.where("customer_id IS NOT NULL").select("customer_id").distinct()
+     .write.json(f"{root}/customers"))
+    bronze.products.drop("_ingested_at", "_source_file").write.json(f"{root}/products")
+    bronze.clickstream.limit(5).drop("_ingested_at", "_source_file").write.json(f"{root}/clickstream")
+    ctx = stages.RefreshContext(scratch_warehouse(spark, "deliveries_test"), root)
+    assert {o.state for o in refresh.run_refresh(ctx)} == {"succeeded"}
+    _same(ctx.warehouse.scan("gold", "kpi_summary"), from_bronze.kpi_summary(spark, small))
+
+
+def test_rejects_of_an_interrupted_run_stay_single(spark, odd):
+    orders = BronzeFolder(spark, odd).orders
+    wh = scratch_warehouse(spark, "reject_rerun_test")
+    wh.ensure_layer("silver")
+    # The first run stops between the quarantine and the merge.
+    stages.quarantine_rejects(wh, "orders", orders)
+    once = wh.scan("silver", "orders_rejects").count()
+    stages.refresh_silver_table(wh, "orders", orders)
+    assert wh.scan("silver", "orders_rejects").count() == once > 0
+
+
+def test_history_of_an_order(spark):
+    """Made-up loads: placed, reloaded unchanged, paid, and an old state again."""
+    states = ["placed", "placed", "paid", "placed"]
+    rows = [("o", "c", "2026-01-01T10:00:00", state, "2026-01-01", dt.datetime(2026, 1, day), f"file-{day}")
+            for day, state in enumerate(states, 1)]
+    rows.append((None, "c", None, "placed", None, dt.datetime(2026, 1, 1), "file-1"))
+    orders = spark.createDataFrame(rows, "order_id string, customer_id string, order_timestamp string, "
+                                         "order_status string, updated_at string, _ingested_at timestamp, "
+                                         "_source_file string")
+    found = recipes.orders_history(orders).orderBy("valid_from").collect()
+    assert [(r.order_status, r.valid_from.day, r.valid_to and r.valid_to.day) for r in found] == [
+        ("placed", 1, 3), ("paid", 3, 4), ("placed", 4, None)]
+
+
 def test_rejected_rows_are_quarantined(spark, odd):
     from strata.operators.refine import rejected_rows
     bronze = BronzeFolder(spark, odd)
