@@ -33,8 +33,8 @@ from strata.llm.components import connected_components
 from strata.llm.words import mix, word_hashes
 from strata.session import new_workspace
 
-# Shingles one task gathers before it passes them on.
-GATHERED = 3_000_000
+# Shingles one task gathers before it passes them on; bounds its memory.
+GATHERED = 1_000_000
 # Sets compared at once with members of their group.
 OTHERS_AT_ONCE, MEMBERS_AT_ONCE = 512, 2048
 
