@@ -14,13 +14,14 @@ result through a ``Warehouse``.  Semantics (type 1, no history, no deletes):
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.refine import VERSION_ORDER, dedupe_latest
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import PART, Warehouse, with_part
 
 
 class AmbiguousMergeError(ValueError):
@@ -127,34 +128,55 @@ def upsert_latest(target: DataFrame, source: DataFrame, keys, order_by=VERSION_O
     return dedupe_latest(target.unionByName(src), keys, order_by)
 
 
+def _merge_parts(warehouse: Warehouse, source: DataFrame, layer: str, table: str,
+                 on: list[str] | Column, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge into the parts of a table that hold matches or receive rows.
+
+    ``merge`` gets the rows of those parts and the source.  Matches are sought
+    by the columns or condition ``on`` alone, and only names of parts, one for
+    each month, reach the driver.
+    """
+    source = with_part(source)
+    target = warehouse.scan_parts(layer, table)
+    matched = target.alias("target").join(source.alias("source"), on, "left_semi").select(PART)
+    parts = [row[0] for row in matched.union(source.select(PART)).distinct().collect()]
+    if parts:
+        merged = merge(target.where(F.col(PART).isin(parts)), source)
+        warehouse.replace_parts(merged, layer, table, parts)
+
+
 def merge_into(warehouse: Warehouse, source: DataFrame, layer: str, table: str, keys=None,
                condition: str | Column | None = None, check: bool = True) -> None:
     """Upsert ``source`` into a warehouse table, creating it on first load.
 
-    The merged state is written as a new snapshot and the table is
-    repointed to it; a refused merge writes nothing.
+    Only the months of the table that change are rewritten; a refused merge
+    writes nothing.  A ``condition`` without any equality compares every source
+    row with every target row, so give one, or ``keys``, for large tables.
     """
     if not warehouse.exists(layer, table):
-        warehouse.publish_snapshot(source, layer, table)
+        warehouse.publish_parts(with_part(source), layer, table)
         return
-    merged = upsert(warehouse.scan(layer, table), source, keys=keys, condition=condition, check=check)
-    warehouse.publish_snapshot(merged, layer, table)
+    if (keys is None) == (condition is None):
+        raise ValueError("give exactly one of keys or condition")
+    on = list(keys) if keys is not None else F.expr(condition) if isinstance(condition, str) else condition
+    _merge_parts(warehouse, source, layer, table, on,
+                 lambda target, new: upsert(target, new, keys=keys, condition=condition, check=check))
 
 
 def replace_groups_into(warehouse: Warehouse, source: DataFrame, layer: str, table: str, key: str) -> None:
     """``replace_key_groups`` persisted to a warehouse table, created on first load."""
     if not warehouse.exists(layer, table):
-        warehouse.publish_snapshot(source, layer, table)
+        warehouse.publish_parts(with_part(source), layer, table)
         return
-    merged = replace_key_groups(warehouse.scan(layer, table), source, key)
-    warehouse.publish_snapshot(merged, layer, table)
+    _merge_parts(warehouse, source, layer, table, [key],
+                 lambda target, new: replace_key_groups(target, new, key))
 
 
 def merge_latest_into(warehouse: Warehouse, source: DataFrame, layer: str, table: str, keys,
                       order_by=VERSION_ORDER) -> None:
     """``upsert_latest`` persisted to a warehouse table, created on first load."""
     if not warehouse.exists(layer, table):
-        warehouse.publish_snapshot(dedupe_latest(source, keys, order_by), layer, table)
+        warehouse.publish_parts(with_part(dedupe_latest(source, keys, order_by)), layer, table)
         return
-    merged = upsert_latest(warehouse.scan(layer, table), source, keys, order_by)
-    warehouse.publish_snapshot(merged, layer, table)
+    _merge_parts(warehouse, source, layer, table, list(keys),
+                 lambda target, new: upsert_latest(target, new, keys, order_by))

@@ -8,25 +8,37 @@ hard-codes a catalog or database.  It offers the three sinks the layers use:
   nothing.
 * ``overwrite`` -- gold: replace the whole table (rows and schema), so a rerun
   leaves it unchanged; written as a snapshot too.
-* ``publish_snapshot`` -- silver: write the new contents to a fresh snapshot
-  folder, then repoint the table at it.  A merge reads the table it replaces,
-  and Spark refuses to overwrite a path that the same query reads; writing a
-  new snapshot first also means a failed write leaves the old contents in
-  place.  This is a whole-table rewrite with a single writer, weaker than a
-  transactional table format; where the catalog offers row-level MERGE, use
-  ``DataFrame.mergeInto`` instead.
+* ``publish_parts`` and ``replace_parts`` -- silver: the table lies in one part
+  for each month of loading.  A merge writes the parts it changes to a new
+  folder, then points them at it; all other parts keep their files.
+
+A failed write leaves the old contents in place, as nothing is pointed at new
+files before they are complete.  There is one writer at a time, which is weaker
+than a transactional table format; where the catalog offers row-level MERGE,
+use ``DataFrame.mergeInto`` instead.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from strata.session import new_workspace
+from strata.sources.schemas import INGESTED_AT
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Partition column of merged tables: the month in which a row was loaded.
+PART = "_load_month"
+
+
+def with_part(df: DataFrame) -> DataFrame:
+    """Add the part each row belongs to; rows without a load time share one."""
+    month = F.date_format(INGESTED_AT, "yyyy-MM") if INGESTED_AT in df.columns else F.lit(None)
+    return df.withColumn(PART, F.coalesce(month, F.lit("undated")))
+
 
 class Warehouse:
     """Catalog names and sinks for the bronze, silver and gold layers.
@@ -73,6 +85,15 @@ class Warehouse:
 
     def scan(self, layer: str, table: str) -> DataFrame:
         """Read a whole table by name."""
+        return self.spark.table(self.name(layer, table)).drop(PART)
+
+    def scan_parts(self, layer: str, table: str) -> DataFrame:
+        """Read a merged table with the part of each row, in ``PART``.
+
+        A table that is not laid out in parts yet is rewritten so first.
+        """
+        if PART not in self.spark.table(self.name(layer, table)).columns:
+            self.publish_parts(with_part(self.scan(layer, table)), layer, table)
         return self.spark.table(self.name(layer, table))
 
     def location(self, layer: str, table: str) -> str:
@@ -122,7 +143,7 @@ class Warehouse:
             df.write.format(self.file_format).option("path", path).saveAsTable(name)
             return path
         df.write.format(self.file_format).save(path)
-        current = [(f.name, f.dataType) for f in self.scan(layer, table).schema]
+        current = [(f.name, f.dataType) for f in self.spark.table(name).schema]
         if current == [(f.name, f.dataType) for f in df.schema]:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         elif self.spark.catalog.getTable(name).tableType == "MANAGED":
@@ -134,6 +155,56 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
         return path
 
+    def publish_parts(self, df: DataFrame, layer: str, table: str) -> None:
+        """Write ``df``, which has the column ``PART``, as a table laid out in parts.
+
+        Replaces the table if there is one; ``df`` may read it.
+        """
+        self._ensure_database(layer)
+        name = self.name(layer, table)
+        path = self._snapshot_path(layer, table)
+        if not self.exists(layer, table):
+            _by_part(df).option("path", path).saveAsTable(name, format=self.file_format)
+            return
+        if self.spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} owns its files; drop it before replacing it")
+        _by_part(df).format(self.file_format).save(path)
+        self.spark.sql(f"DROP TABLE {name}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {self.file_format} "
+                       f"PARTITIONED BY ({PART}) LOCATION '{path}'")
+        self.spark.catalog.recoverPartitions(name)
+
+    def replace_parts(self, df: DataFrame, layer: str, table: str, parts: list[str]) -> None:
+        """Replace the named parts of a table by the rows of ``df``.
+
+        ``df`` has the column ``PART`` and may read the table.  The newest part
+        is repointed first: a run stopped in between can leave a row's old
+        version beside the new one, never neither, and merging the same rows
+        again removes the old one.  Superseded files stay until the storage's own
+        retention rules remove them.
+        """
+        name = self.name(layer, table)
+        path = self._snapshot_path(layer, table)
+        _by_part(df).format(self.file_format).save(path)
+        written = self.spark.read.format(self.file_format).schema(df.schema).load(path)
+        filled = {file.rsplit("/", 2)[1].split("=", 1)[1] for file in written.inputFiles()}
+        present = {row[0].split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for part in sorted(parts, reverse=True):
+            which, folder = f"PARTITION ({PART} = '{part}')", f"{path}/{PART}={part}"
+            if part in filled and part in present:
+                self.spark.sql(f"ALTER TABLE {name} {which} SET LOCATION '{folder}'")
+            elif part in filled:
+                self.spark.sql(f"ALTER TABLE {name} ADD {which} LOCATION '{folder}'")
+            elif part in present:
+                self.spark.sql(f"ALTER TABLE {name} DROP {which}")
+        self.spark.catalog.refreshTable(name)
+
+
+def _by_part(df: DataFrame) -> DataFrameWriter:
+    # Rebalancing gives small parts one file and splits large ones over many tasks.
+    return df.hint("rebalance", F.col(PART)).write.partitionBy(PART)
+
 
 def scratch_warehouse(spark: SparkSession, label: str) -> Warehouse:
     """A warehouse of its own below the shared scratch folder.

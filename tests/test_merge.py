@@ -1,5 +1,7 @@
 """Upsert semantics, persisted through a warehouse."""
 
+import datetime as dt
+
 import pytest
 
 from strata.operators.merge import (
@@ -85,3 +87,60 @@ def test_failed_snapshot_write_keeps_the_table(spark):
     with pytest.raises(Exception):
         merge_into(wh, broken, "silver", "t", keys=["k"])
     assert _rows(wh.scan("silver", "t")) == [(1, "a")]
+
+
+def _files_by_month(wh):
+    files = {}
+    for path in wh.scan("silver", "t").inputFiles():
+        files.setdefault(path.split("_load_month=")[1][:7], set()).add(path)
+    return files
+
+
+def test_a_merge_rewrites_only_the_months_it_changes(spark):
+    schema = "k int, v string, _ingested_at timestamp"
+    wh = scratch_warehouse(spark, "merge_months")
+
+    def rows(*values):
+        return spark.createDataFrame([(k, v, dt.datetime(2025, month, 3)) for k, v, month in values], schema)
+
+    def state():
+        return sorted((r["k"], r["v"]) for r in wh.scan("silver", "t").collect())
+
+    merge_into(wh, rows((1, "a", 1), (2, "b", 1), (3, "c", 2), (4, "d", 3)), "silver", "t", keys=["k"])
+    before = _files_by_month(wh)
+    # Key 3 leaves its month empty; key 5 is new.
+    merge_into(wh, rows((3, "C", 4), (5, "e", 4)), "silver", "t", keys=["k"])
+    after = _files_by_month(wh)
+    assert state() == [(1, "a"), (2, "b"), (3, "C"), (4, "d"), (5, "e")]
+    assert wh.scan("silver", "t").columns == ["k", "v", "_ingested_at"]
+    assert sorted(after) == ["2025-01", "2025-03", "2025-04"]
+    assert after["2025-01"] == before["2025-01"] and after["2025-03"] == before["2025-03"]
+
+    merge_into(wh, rows((1, "A", 4)), "silver", "t", condition="target.k = source.k")
+    assert state() == [(1, "A"), (2, "b"), (3, "C"), (4, "d"), (5, "e")]
+    assert _files_by_month(wh)["2025-03"] == before["2025-03"]
+    merge_into(wh, rows(), "silver", "t", keys=["k"])
+    assert len(state()) == 5
+
+
+def test_a_merge_stopped_halfway_is_mended_by_the_next(spark, monkeypatch):
+    schema = "k int, v string, _ingested_at timestamp"
+    wh = scratch_warehouse(spark, "merge_stopped")
+    old = spark.createDataFrame([(1, "a", dt.datetime(2025, 1, 3)), (2, "b", dt.datetime(2025, 1, 3))], schema)
+    new = spark.createDataFrame([(1, "A", dt.datetime(2025, 2, 3))], schema)
+    merge_into(wh, old, "silver", "t", keys=["k"])
+    run_sql = spark.sql
+
+    def stop_at_old_month(statement, *args, **kwargs):
+        if "ALTER TABLE" in statement and "2025-01" in statement:
+            raise RuntimeError("stopped")
+        return run_sql(statement, *args, **kwargs)
+
+    monkeypatch.setattr(spark, "sql", stop_at_old_month)
+    with pytest.raises(RuntimeError):
+        merge_into(wh, new, "silver", "t", keys=["k"])
+    monkeypatch.undo()
+    spark.catalog.refreshTable(wh.name("silver", "t"))
+    assert {r["k"] for r in wh.scan("silver", "t").collect()} == {1, 2}
+    merge_into(wh, new, "silver", "t", keys=["k"])
+    assert sorted((r["k"], r["v"]) for r in wh.scan("silver", "t").collect()) == [(1, "A"), (2, "b")]

@@ -27,9 +27,9 @@ def test_incremental_silver_equals_full_recompute(spark, odd):
         stages.refresh_silver_table(wh, table, source)
     _same(wh.scan("silver", "orders"), recipes.silver_orders(bronze.orders))
     _same(wh.scan("silver", "order_lines"), recipes.silver_order_lines(bronze.order_lines))
-    location = wh.location("silver", "orders")
+    files = wh.scan("silver", "orders").inputFiles()
     stages.refresh_silver_table(wh, "orders", bronze.orders)
-    _same(wh.scan("silver", "orders"), spark.read.parquet(location))
+    _same(wh.scan("silver", "orders"), spark.read.parquet(*files))
 
 
 def test_replay_of_loads_equals_one_pass(spark, odd):
@@ -176,6 +176,6 @@ def test_watermark_is_recorded_and_empty_runs_create_the_table(spark, small):
     recorded = int(wh.table_property("silver", "orders", stages.WATERMARK_PROPERTY))
     latest = bronze.orders.agg(F.unix_micros(F.max("_ingested_at"))).first()[0]
     assert recorded == latest == stages.silver_watermark(wh, "orders")
-    location = wh.location("silver", "orders")
+    files = wh.scan("silver", "orders").inputFiles()
     stages.refresh_silver_table(wh, "orders", bronze.orders)
-    assert wh.location("silver", "orders") == location
+    assert files and sorted(wh.scan("silver", "orders").inputFiles()) == sorted(files)
