@@ -305,14 +305,11 @@ def _set_links(docs: DataFrame, folder: str, width: int, threshold: int) -> Data
         F.col("set_key").alias("a"), F.col("leader").alias("b")).union(beyond)
 
 
-def near_copy_groups(docs: DataFrame, *, width: int = 5, threshold: int = 75, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
-    """One row per document: ``n_shingles`` and ``component_id``.
+def _grouped(docs: DataFrame, width: int, threshold: int, id_col: str, text_col: str) -> DataFrame:
+    """What :func:`near_copy_groups` returns, and ``group_key``.
 
-    Documents link when ``100 * overlap >= threshold * union`` of their
-    shingle sets; ``component_id`` is the smallest id that links lead to.  A
-    text without words has no shingles and is alone; repeated rows are in one
-    component.  ``text_key`` is a hash of the text.  Other columns are ignored.
+    The key tells components apart even where their documents have no ids or
+    share one.  It is null for texts without words.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     folder = new_workspace(docs.sparkSession, "near-copies")
@@ -323,9 +320,22 @@ def near_copy_groups(docs: DataFrame, *, width: int = 5, threshold: int = 75, id
     rooted = smallest.join(roots, F.col("set_key") == F.col("node"), "left").withColumn(
         "root", F.coalesce("root", "set_key"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    components = rooted.select("set_key", "root").join(least, "root").select("set_key", "component_id")
+    components = rooted.select("set_key", "root").join(least, "root")
     return (measured.join(components, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key"))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key",
+                    F.col("root").alias("group_key")))
+
+
+def near_copy_groups(docs: DataFrame, *, width: int = 5, threshold: int = 75, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """One row per document: ``n_shingles`` and ``component_id``.
+
+    Documents link when ``100 * overlap >= threshold * union`` of their
+    shingle sets; ``component_id`` is the smallest id that links lead to.  A
+    text without words has no shingles and is alone; repeated rows are in one
+    component.  ``text_key`` is a hash of the text.  Other columns are ignored.
+    """
+    return _grouped(docs, width, threshold, id_col, text_col).drop("group_key")
 
 
 def drop_near_copies(docs: DataFrame, *, width: int = 5, threshold: int = 75, id_col: str = "doc_id",
@@ -335,8 +345,8 @@ def drop_near_copies(docs: DataFrame, *, width: int = 5, threshold: int = 75, id
     The one with the smallest id stays.  Texts without words all stay; fully
     repeated rows and rows that share id and text count once.
     """
-    found = near_copy_groups(docs, width=width, threshold=threshold, id_col=id_col, text_col=text_col)
-    first = (found.where("n_shingles > 0").groupBy("component_id")
+    found = _grouped(docs, width, threshold, id_col, text_col)
+    first = (found.where("n_shingles > 0").groupBy("group_key")
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("keep"))
              .select("keep.doc_id", "keep.text_key"))
     keep = first.union(found.where("n_shingles = 0").select("doc_id", "text_key"))

@@ -66,6 +66,14 @@ def test_one_document_of_each_group_stays(spark):
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_unrelated_texts_without_own_ids_all_stay(spark):
+    rows = [(None, "one two three four five six"), (None, "seven eight nine ten eleven twelve"),
+            (None, "Seven eight nine ten eleven twelve"), (5, "red green blue white black grey"),
+            (5, "north south east west up down")]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(row.text.lower() for row in kept) == sorted({text.lower() for _, text in rows})
+
+
 def test_long_paths_are_one_component(spark):
     path = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (7, 7)]
     found = {row.node: row.root for row in connected_components(spark.createDataFrame(path, "a long, b long")).collect()}
