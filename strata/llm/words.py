@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -18,10 +18,11 @@ def mix(value: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(31))
 
 
-def _powers(size: int) -> np.ndarray:
-    powers = np.full(size, _ODD)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
+def powers(size: int, base: int = int(ODD)) -> np.ndarray:
+    """The first powers of ``base``, from 1 on (wrapping arithmetic)."""
+    factors = np.full(size, base, dtype=np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
 
 
 def word_hashes(texts: list[str], forms: np.ndarray | None = None, *,
@@ -49,8 +50,8 @@ def word_hashes(texts: list[str], forms: np.ndarray | None = None, *,
     letters = data[inside].astype(np.uint64) + np.uint64(1)
     first = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     place = np.arange(len(letters)) - np.repeat(first, lengths)
-    powers = _powers(int(lengths.max()) + 1)
-    words = mix(np.add.reduceat(letters * powers[place], first) + lengths.astype(np.uint64))
+    factors = powers(int(lengths.max()) + 1)
+    words = mix(np.add.reduceat(letters * factors[place], first) + lengths.astype(np.uint64))
     if forms is None:
         return words, owner
     kinds = forms[data[inside]]
@@ -59,5 +60,5 @@ def word_hashes(texts: list[str], forms: np.ndarray | None = None, *,
     new[first] = True
     count = np.cumsum(new)
     rank = count - np.repeat(count[first], lengths)
-    shape = np.add.reduceat(np.where(new, kinds.astype(np.uint64) + np.uint64(1), np.uint64(0)) * powers[rank], first)
+    shape = np.add.reduceat(np.where(new, kinds.astype(np.uint64) + np.uint64(1), np.uint64(0)) * factors[rank], first)
     return words, owner, mix(shape)
