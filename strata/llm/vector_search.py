@@ -5,9 +5,9 @@ every dimension, which bounds the score any of its rows can reach with a query.
 Each query meets the blocks by falling bound and stops once the next bound is
 below its k-th best score so far.  Nothing is approximate.
 
-Queries are met with all rows part by part: every part of the table gets all
-queries in packets of a fixed size, keeps each query's k best, and the parts'
-results are merged.
+Every part of the table meets every packet of queries in a group of its own, so
+a task holds a bounded number of rows and of queries at a time.  Each group keeps
+its queries' k best, and the groups' results are merged.
 """
 
 from __future__ import annotations
@@ -104,13 +104,14 @@ def top_inner_products(vectors: DataFrame, is_query: Column, *, k: int = 5, id_c
               & ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
     rows = vectors.where(usable).select(F.col(id_col).cast("long").alias("id"), value.cast("array<double>").alias("v"),
                                         is_query.alias("q"))
-    total = rows.count()
-    parts = max(1, -(-total // PART_ROWS))
+    total, asked = rows.agg(F.count("*"), F.count_if("q")).first()
+    parts, n_packets = max(1, -(-total // PART_ROWS)), max(1, -(-asked // QUERY_PACKET))
     salt = F.monotonically_increasing_id()
-    packets = rows.where("q").withColumn("packet", F.pmod(F.xxhash64(salt), F.lit(-(-total // QUERY_PACKET) or 1)))
+    packets = rows.where("q").withColumn("packet", F.pmod(F.xxhash64(salt), F.lit(n_packets)))
     packed = (packets.groupBy("packet").agg(F.collect_list(F.struct("id", "v")).alias("queries"))
               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
-    placed = rows.select(F.pmod(F.xxhash64(salt), F.lit(parts)).cast("int").alias("part"), "id", "v")
+    placed = rows.select(F.pmod(F.xxhash64(salt), F.lit(parts)).cast("int").alias("part"), "id", "v").withColumn(
+        "packet", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_packets - 1).cast("long"))))
 
     def search(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
@@ -123,7 +124,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, *, k: int = 5, id_c
             out.append(pd.DataFrame({"query_id": query_ids[query], "vec_id": ids, "score": scores.astype("int64")}))
         return pd.concat(out)
 
-    found = placed.groupBy("part").cogroup(packed.groupBy("part")).applyInPandas(
+    found = placed.groupBy("part", "packet").cogroup(packed.groupBy("part", "packet")).applyInPandas(
         search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -22,3 +22,17 @@ def test_odd_vectors(spark):
     found = vector_search.top_inner_products(vectors, F.col("vec_id") == 0, k=5).orderBy("rank").collect()
     assert [(row.rank, row.vec_id, row.score) for row in found] == [(1, 1, 3), (2, 2, 3), (3, 7, 0)]
     assert vector_search.top_inner_products(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_each_group_has_one_part_and_one_packet_of_queries(spark, monkeypatch, capsys):
+    monkeypatch.setattr(vector_search, "PART_ROWS", 40)
+    monkeypatch.setattr(vector_search, "QUERY_PACKET", 10)
+    rows = np.random.default_rng(37).integers(-20, 20, (120, 4))
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, vector array<long>")
+    found = vector_search.top_inner_products(vectors, F.col("vec_id") % 3 == 0, k=2)
+    expected = {(i, rank + 1, name, -score) for i in range(0, 120, 3) for rank, (score, name) in enumerate(
+        sorted((-int(rows[i] @ row), name) for name, row in enumerate(rows) if name != i)[:2])}
+    assert {tuple(row) for row in found.collect()} == expected
+    found.explain()
+    groups = next(line for line in capsys.readouterr().out.splitlines() if "CoGroups" in line)
+    assert groups.count("part#") >= 2 and groups.count("packet#") >= 2
