@@ -58,7 +58,9 @@ def fillings(counts: np.ndarray, room: int, width: int) -> list[Filling]:
 
     complete([])
     firsts = np.flatnonzero(counts[:room + 1])[::-1]
-    if min(found.values()) and len(firsts):
+    # A single piece that fills the room dominates all other fillings.
+    alone = room in firsts
+    if len(firsts) and not alone and (width > 1 or min(found.values())):
         rest = room - firsts
         second = fits[rest]
         for i in np.argsort(rest - second, kind="stable")[:width]:
@@ -92,10 +94,11 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[Step]:
     return steps
 
 
-def _take(counts: np.ndarray, own: Filling) -> Step:
-    """Use a filling for as many sequences as the counts allow."""
+def _take(counts: np.ndarray, own: Filling, most: int | None = None) -> Step:
+    """Use a filling for as many sequences as the counts allow, or ``most``."""
     lengths, uses = np.unique(own, return_counts=True)
     times = int((counts[lengths] // uses).min())
+    times = min(times, most or times)
     counts[lengths] -= uses * times
     return own, times
 
@@ -113,7 +116,7 @@ def plan_sequences(counts: np.ndarray, capacity: int, *, width: int = 24,
     best = best_fit(counts, capacity)
     size = sum(times for _, times in best)
     taken: list[Step] = []
-    choices: list[list[Filling]] = []
+    choices: list[list[tuple[Filling, int | None]]] = []
     used = nodes = 0
     while size > least and nodes < max_nodes:
         longest = int(_room_table(counts)[-1])
@@ -127,10 +130,13 @@ def plan_sequences(counts: np.ndarray, capacity: int, *, width: int = 24,
                 counts[longest] -= 1
                 own = fillings(counts, capacity - longest, width)
                 counts[longest] += 1
-                choices.append([(longest, *rest) for rest in reversed(own)])
+                own = [(longest, *rest) for rest in reversed(own)]
+                # Used once, a filling can follow again, so every number of uses is reached.
+                once = [(one, 1) for one in own if all(counts[x] >= 2 * one.count(x) for x in one)]
+                choices.append(once + [(one, None) for one in own])
         if choices[-1]:
             nodes += 1
-            step = _take(counts, choices[-1].pop())
+            step = _take(counts, *choices[-1].pop())
             taken.append(step)
             used += step[1]
             left -= sum(step[0]) * step[1]

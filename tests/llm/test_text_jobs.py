@@ -137,6 +137,11 @@ def test_plans_are_optimal_on_small_cases():
         assert sum(times for _, times in steps) == fewest_bins(lengths, 30)
 
 
+def test_plans_look_beyond_full_sequences():
+    counts = np.bincount([5, 4, 3, 3, 3, 3, 3, 3, 2, 1], minlength=11)
+    assert sum(times for _, times in packing.plan_sequences(counts, 10)) == 3
+
+
 def test_copies_are_grouped_by_text_without_white_space(odd_docs, no_docs):
     rows = exact_dedup.find_copies(odd_docs).collect()
     groups = {}
