@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from strata.llm import (
-    exact_dedup, language_id, near_copies, packing, personal_data, piece_encoding, quality,
-    repeated_bytes, repeated_sentences, vector_search)
+    benchmark_overlap, exact_dedup, hard_negatives, language_id, lexical_search, near_copies, packing,
+    personal_data, piece_encoding, quality, repeated_bytes, repeated_sentences, vector_search)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,13 +82,44 @@ def near_equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies.near_copy_groups(_table(spark, folder, "documents")).drop("text_key")
 
 
+def _whole_vector() -> Column:
+    """Embeddings as whole 256ths; null stands for a component that is not finite."""
+    return F.transform("embedding", lambda x: F.when(
+        F.isnan(x) | (F.abs(x) == float("inf")), F.lit(None)).otherwise(F.floor(x.cast("double") * 256)))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products for every fiftieth vector, over all others."""
     vectors = _table(spark, folder, "embeddings")
-    whole = F.transform("embedding", lambda x: F.when(
-        F.isnan(x) | (F.abs(x) == float("inf")), F.lit(None)).otherwise(F.floor(x.cast("double") * 256)))
     return vector_search.top_inner_products(
-        vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, k=5)
+        vectors.select("vec_id", _whole_vector().alias("vector")), F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with some labels shifted.
+
+    Every seventh vector gets the next of the ten labels, as if mislabelled.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", label.alias("label"), _whole_vector().alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def documents_per_benchmark_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical_search.rank_documents(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat ten words of a benchmark item, and of which."""
+    found = benchmark_overlap.find_benchmark_passages(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    items = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(items, 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
