@@ -60,6 +60,28 @@ def utc_timestamp_from_text(text: str | Column) -> Column:
     return timestamp_from_text(bare, "yyyy-MM-dd'T'HH:mm:ss[.SSS]")
 
 
+def instant_from_text(text: str | Column) -> Column:
+    """The instant that a complete, valid date-time text names; NULL for any other text.
+
+    Without a zone the text is read as UTC.  The instant is reckoned from the parts of the
+    text, so it does not depend on the session time zone; digits beyond a
+    millionth of a second are cut.
+    """
+    t = _col(text)
+
+    def number(start, length) -> Column:
+        return F.substring(t, start, length).try_cast("long")
+
+    day = F.unix_date(order_date_from_text(t)).cast("long")
+    zone = F.regexp_extract(t, r"([+-]\d{2}:\d{2})\z", 1)
+    minutes = F.coalesce(F.substring(zone, 2, 2).try_cast("long") * 60 + F.substring(zone, 5, 2).try_cast("long"),
+                         F.lit(0))
+    east = F.when(zone.startswith("-"), -minutes).otherwise(minutes)
+    seconds = ((day * 24 + number(12, 2)) * 60 + number(15, 2) - east) * 60 + number(18, 2)
+    fraction = F.rpad(F.regexp_extract(t, r"\.(\d{1,6})", 1), 6, "0").cast("long")
+    return F.timestamp_micros(seconds * 1_000_000 + fraction)
+
+
 def utc_date_from_text(text: str | Column) -> Column:
     """UTC calendar date of an event time text; NULL when the text is unreadable.
 
@@ -102,3 +124,33 @@ def money_sum(amount: str | Column) -> Column:
     parts = money_parts(amount)
     exact, beyond = parts["exact"].cast("double"), parts["beyond"]
     return F.coalesce(exact + beyond, exact, beyond)
+
+
+# Money that is added and later taken back.  Sums are exact; NaN and infinite amounts
+# are counted, as no subtraction would remove them, and finite amounts too
+# large for the decimal are summed as doubles.
+MONEY_BALANCE = ("priced", "exact", "large", "nan", "above", "below")
+
+
+def money_balance(amount: str | Column) -> dict[str, Column]:
+    """Aggregates of money amounts, named as in ``MONEY_BALANCE``, that can be added and subtracted."""
+    value = _col(amount).cast("double")
+    exact = value.try_cast(MONEY)
+    finite = ~F.isnan(value) & (F.abs(value) < float("inf"))
+    return {
+        "priced": F.count(value),
+        "exact": F.coalesce(F.sum(exact), F.lit(0).cast(MONEY)),
+        "large": F.coalesce(F.sum(F.when(exact.isNull() & finite, value)), F.lit(0.0)),
+        "nan": F.count_if(F.isnan(value)),
+        "above": F.count_if(value == float("inf")),
+        "below": F.count_if(value == float("-inf")),
+    }
+
+
+def balance_total(balance: dict[str, Column]) -> Column:
+    """The double a balance stands for; NULL when it holds no amount."""
+    b = balance
+    return (F.when(b["priced"] == 0, F.lit(None).cast("double"))
+            .when((b["nan"] > 0) | ((b["above"] > 0) & (b["below"] > 0)), float("nan"))
+            .when(b["above"] > 0, float("inf")).when(b["below"] > 0, float("-inf"))
+            .otherwise(b["exact"].cast("double") + b["large"]))

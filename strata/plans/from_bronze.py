@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import utc_timestamp_from_text
-from strata.operators import marts, quality, refine
+from strata.operators import history, marts, quality, refine, reports
 from strata.plans import silver as recipes
 from strata.plans.gold import Silver
 from strata.plans.stages import CALENDAR_END, CALENDAR_START
@@ -200,6 +200,44 @@ def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return silver_of(spark, folder).integrity_report()
 
 
+# -- customers and time ---------------------------------------------------------------
+
+def order_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each silver order with the customer's last event before it was placed."""
+    bronze = BronzeFolder(spark, folder)
+    return reports.order_attribution(recipes.silver_orders(bronze.orders, ORDER_COLUMNS), bronze.clickstream)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in the same order, with their numbers of orders."""
+    silver = silver_of(spark, folder)
+    return reports.products_bought_together(silver.orders, silver.order_lines)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who order again, per month of first order and months since."""
+    silver = silver_of(spark, folder)
+    return reports.customer_retention(silver.orders, silver.order_lines)
+
+
+def discount_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid against list prices in force, per product."""
+    silver = silver_of(spark, folder)
+    return reports.discount_by_product(silver.orders, silver.order_lines, BronzeFolder(spark, folder).products)
+
+
+def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The KPI row after each day's loads."""
+    bronze = BronzeFolder(spark, folder)
+    return history.kpi_history(bronze.orders, bronze.order_lines)
+
+
+def daily_sales_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales that each load date changed."""
+    bronze = BronzeFolder(spark, folder)
+    return history.daily_sales_changes(bronze.orders, bronze.order_lines)
+
+
 # -- quality ------------------------------------------------------------------------
 
 def find_orphans(spark: SparkSession, folder: str) -> DataFrame:

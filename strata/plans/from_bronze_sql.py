@@ -294,3 +294,110 @@ LATE_ARRIVALS_SQL = "\nUNION ALL".join([
     _late("order_records", _UPDATED), _late("customer_records", _UPDATED), _late("product_records", _UPDATED),
     _late("clickstream_records", f"CAST(({_EVENT_TIME}) || '+00:00' AS TIMESTAMPTZ)"),
 ])
+
+
+def _instant(column: str) -> str:
+    """A complete, valid date-time text as an instant; UTC without a zone."""
+    day = f"try_strptime(substr({column}, 1, 10), '%Y-%m-%d')"
+    zone = f"regexp_extract({column}, '[+-]\\d\\d:\\d\\d$')"
+    minutes = f"coalesce(try_cast({zone}[2:3] AS BIGINT) * 60 + try_cast({zone}[5:6] AS BIGINT), 0)"
+    return f"""CASE WHEN regexp_full_match({column}, '{_DATE_TIME}') AND {day} IS NOT NULL THEN make_timestamptz(
+      epoch_us({day} + CAST(substr({column}, 12, 8) AS INTERVAL))
+      + CAST(rpad(regexp_extract({column}, '\\.(\\d{{1,6}})', 1), 6, '0') AS BIGINT)
+      - CASE WHEN {zone}[1] = '-' THEN -1 ELSE 1 END * {minutes} * 60000000) END"""
+
+
+ORDER_ATTRIBUTION_SQL = _with(f"""
+, placed AS (SELECT order_id, customer_id, {_instant("order_timestamp")} AS ordered_at FROM silver_orders),
+events AS (SELECT customer_id, event_id, session_id, {_instant("event_time")} AS event_at FROM clickstream_records)
+SELECT order_id, customer_id, ordered_at, event_id, session_id, event_at FROM (
+  SELECT p.*, e.event_id, e.session_id, e.event_at, row_number() OVER (
+    PARTITION BY p.order_id
+    ORDER BY e.event_at DESC NULLS LAST, e.event_id DESC NULLS LAST, e.session_id DESC NULLS LAST) AS rn
+  FROM placed p LEFT JOIN events e ON e.customer_id = p.customer_id AND e.event_at <= p.ordered_at) WHERE rn = 1
+""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with("""
+, baskets AS (SELECT DISTINCT order_id, product_id FROM fact_sales WHERE product_id IS NOT NULL),
+products AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_both,
+       any_value(pa.orders) AS orders_a, any_value(pb.orders) AS orders_b
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN products pa ON pa.product_id = a.product_id JOIN products pb ON pb.product_id = b.product_id
+GROUP BY 1, 2
+""")
+
+CUSTOMER_RETENTION_SQL = _with("""
+, monthly AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, order_total
+             FROM fact_orders WHERE order_date IS NOT NULL),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM monthly GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       (SELECT count(*) FROM cohorts o WHERE o.cohort_month = c.cohort_month) AS cohort_customers,
+       count(DISTINCT customer_id) AS active_customers, sum(order_total) AS revenue
+FROM monthly m JOIN cohorts c USING (customer_id) GROUP BY 1, 2
+""")
+
+DISCOUNT_BY_PRODUCT_SQL = _with(f"""
+, sales AS (
+  SELECT row_number() OVER () AS sale, l.product_id, l.quantity, l.unit_price,
+         {_instant("o.order_timestamp")} AS ordered_at
+  FROM silver_lines l JOIN silver_orders o ON l.order_id = o.order_id
+  WHERE l.product_id IS NOT NULL AND l.quantity IS NOT NULL AND l.unit_price IS NOT NULL),
+prices AS (
+  SELECT product_id, list_price, _ingested_at, {_instant("updated_at")} AS since FROM product_records
+  WHERE list_price > 0 AND isfinite(list_price)),
+priced AS (
+  SELECT * FROM (
+    SELECT s.*, p.list_price, row_number() OVER (
+      PARTITION BY sale ORDER BY since DESC NULLS LAST, _ingested_at DESC, list_price DESC) AS rn
+    FROM sales s LEFT JOIN prices p ON p.product_id = s.product_id AND p.since <= s.ordered_at) WHERE rn = 1)
+SELECT product_id, count(*) FILTER (WHERE list_price IS NULL) AS unpriced_lines,
+       CAST(sum(quantity) FILTER (WHERE list_price IS NOT NULL) AS BIGINT) AS units,
+       sum(quantity * list_price) AS list_revenue,
+       sum(quantity * unit_price) FILTER (WHERE list_price IS NOT NULL) AS paid_revenue
+FROM priced GROUP BY product_id
+""")
+
+# Silver orders with sales as of the end of each load date, reckoned anew for every one.
+_AS_OF_CTES = f"""
+loads AS (
+  SELECT DISTINCT CAST(timezone('UTC', _ingested_at) AS DATE) AS as_of_date
+  FROM (SELECT _ingested_at FROM order_records UNION ALL SELECT _ingested_at FROM order_line_records)),
+orders_then AS (
+  SELECT d.as_of_date, o.order_id,
+         arg_max(struct_pack(customer_id := customer_id, order_date := {_ORDER_DATE}),
+                 (_ingested_at, coalesce(updated_at, ''), _source_file)) AS o
+  FROM loads d JOIN order_records o ON CAST(timezone('UTC', o._ingested_at) AS DATE) <= d.as_of_date
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1, 2),
+lines_then AS (
+  SELECT * FROM (
+    SELECT d.as_of_date, l.*, max(_ingested_at) OVER (PARTITION BY d.as_of_date, order_id) AS latest
+    FROM loads d JOIN order_line_records l ON CAST(timezone('UTC', l._ingested_at) AS DATE) <= d.as_of_date
+    WHERE order_id IS NOT NULL) WHERE _ingested_at = latest),
+sales_then AS (
+  SELECT as_of_date, order_id, o.customer_id, o.order_date, product_id, quantity, unit_price
+  FROM lines_then JOIN orders_then USING (as_of_date, order_id))"""
+
+KPI_HISTORY_SQL = f"""
+WITH {_AS_OF_CTES}
+SELECT as_of_date, count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS total_customers,
+       sum(quantity * unit_price) AS total_revenue
+FROM loads LEFT JOIN sales_then USING (as_of_date) GROUP BY 1
+"""
+
+DAILY_SALES_CHANGES_SQL = f"""
+WITH {_AS_OF_CTES},
+days AS (
+  SELECT as_of_date, order_date, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+         sum(quantity * unit_price) AS revenue,
+         list_sort(list((order_id, product_id, quantity, unit_price))) AS bag
+  FROM sales_then GROUP BY 1, 2),
+steps AS (SELECT as_of_date, lag(as_of_date) OVER (ORDER BY as_of_date) AS earlier FROM loads),
+later AS (
+  SELECT s.as_of_date, d.order_date, d.orders, d.units, d.revenue, d.bag FROM steps s JOIN days d USING (as_of_date)),
+earlier AS (SELECT s.as_of_date, d.order_date, d.revenue, d.bag FROM steps s JOIN days d ON d.as_of_date = s.earlier)
+SELECT coalesce(l.as_of_date, e.as_of_date) AS as_of_date, coalesce(l.order_date, e.order_date) AS order_date,
+       coalesce(l.orders, 0) AS orders, l.units, l.revenue, e.revenue AS previous_revenue
+FROM later l FULL JOIN earlier e ON l.as_of_date = e.as_of_date AND l.order_date IS NOT DISTINCT FROM e.order_date
+WHERE l.bag IS DISTINCT FROM e.bag
+"""

@@ -13,6 +13,8 @@ CHECKED = [
     "orders_without_lines", "revenue_by_country_month", "revenue_by_category",
     "top_products_by_revenue", "integrity_report", "find_orphans", "find_orphan_lines",
     "find_orphan_line_products", "row_count", "load_audit", "funnel_by_day", "late_arrivals",
+    "order_attribution", "products_bought_together", "customer_retention", "discount_by_product",
+    "kpi_history", "daily_sales_changes",
 ]
 
 
