@@ -63,23 +63,15 @@ def utc_timestamp_from_text(text: str | Column) -> Column:
 def instant_from_text(text: str | Column) -> Column:
     """The instant that a complete, valid date-time text names; NULL for any other text.
 
-    Without a zone the text is read as UTC.  The instant is reckoned from the parts of the
-    text, so it does not depend on the session time zone; digits beyond a
-    millionth of a second are cut.
+    Without a zone the text is read as UTC, whatever the session time zone; digits
+    beyond a millionth of a second are cut.
     """
     t = _col(text)
-
-    def number(start, length) -> Column:
-        return F.substring(t, start, length).try_cast("long")
-
-    day = F.unix_date(order_date_from_text(t)).cast("long")
-    zone = F.regexp_extract(t, r"([+-]\d{2}:\d{2})\z", 1)
-    minutes = F.coalesce(F.substring(zone, 2, 2).try_cast("long") * 60 + F.substring(zone, 5, 2).try_cast("long"),
-                         F.lit(0))
-    east = F.when(zone.startswith("-"), -minutes).otherwise(minutes)
-    seconds = ((day * 24 + number(12, 2)) * 60 + number(15, 2) - east) * 60 + number(18, 2)
-    fraction = F.rpad(F.regexp_extract(t, r"\.(\d{1,6})", 1), 6, "0").cast("long")
-    return F.timestamp_micros(seconds * 1_000_000 + fraction)
+    local = F.concat(F.regexp_replace(t, r"(Z|[+-]\d{2}:\d{2})\z", ""), F.lit("Z")).try_cast("timestamp")
+    sign = F.substring(t, -6, 1)
+    minutes = F.substring(t, -5, 2).try_cast("long") * 60 + F.substring(t, -2, 2).try_cast("long")
+    east = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+    return F.when(t.rlike(DATE_TIME_TEXT), F.timestamp_micros(F.unix_micros(local) - east * 60_000_000))
 
 
 def utc_date_from_text(text: str | Column) -> Column:
