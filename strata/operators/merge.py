@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.refine import VERSION_ORDER, dedupe_latest
-from strata.sources.warehouse import PART, Warehouse, with_part
+from strata.sources.warehouse import PART, Warehouse, load_month
 
 
 class AmbiguousMergeError(ValueError):
@@ -130,31 +130,30 @@ def upsert_latest(target: DataFrame, source: DataFrame, keys, order_by=VERSION_O
 
 def _merge_parts(warehouse: Warehouse, source: DataFrame, layer: str, table: str,
                  on: list[str] | Column, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Merge into the parts of a table that hold matches or receive rows.
+    """Merge into the parts of a table that hold matches, and add parts for all other rows.
 
     ``merge`` gets the rows of those parts and the source.  Matches are sought
-    by the columns or condition ``on`` alone, and only names of parts, one for
-    each month, reach the driver.
+    by the columns or condition ``on`` alone, and only names of parts reach the driver.
+    The merge appears in one step.
     """
-    source = with_part(source)
     target = warehouse.scan_parts(layer, table)
-    matched = target.alias("target").join(source.alias("source"), on, "left_semi").select(PART)
-    parts = [row[0] for row in matched.union(source.select(PART)).distinct().collect()]
-    if parts:
-        merged = merge(target.where(F.col(PART).isin(parts)), source)
-        warehouse.replace_parts(merged, layer, table, parts)
+    matched = target.alias("target").join(source.alias("source"), on, "left_semi").select(PART).distinct()
+    parts = [row[0] for row in matched.collect()]
+    if parts or not source.isEmpty():
+        merged = merge(target.where(F.col(PART).isin(parts)).drop(PART), source)
+        warehouse.replace_parts(merged, layer, table, parts, by=load_month(merged))
 
 
 def merge_into(warehouse: Warehouse, source: DataFrame, layer: str, table: str, keys=None,
                condition: str | Column | None = None, check: bool = True) -> None:
     """Upsert ``source`` into a warehouse table, creating it on first load.
 
-    Only the months of the table that change are rewritten; a refused merge
+    Only parts of the table that hold matches are rewritten; a refused merge
     writes nothing.  A ``condition`` without any equality compares every source
     row with every target row, so give one, or ``keys``, for large tables.
     """
     if not warehouse.exists(layer, table):
-        warehouse.publish_parts(with_part(source), layer, table)
+        warehouse.overwrite(source, layer, table, by=load_month(source))
         return
     if (keys is None) == (condition is None):
         raise ValueError("give exactly one of keys or condition")
@@ -166,7 +165,7 @@ def merge_into(warehouse: Warehouse, source: DataFrame, layer: str, table: str,
 def replace_groups_into(warehouse: Warehouse, source: DataFrame, layer: str, table: str, key: str) -> None:
     """``replace_key_groups`` persisted to a warehouse table, created on first load."""
     if not warehouse.exists(layer, table):
-        warehouse.publish_parts(with_part(source), layer, table)
+        warehouse.overwrite(source, layer, table, by=load_month(source))
         return
     _merge_parts(warehouse, source, layer, table, [key],
                  lambda target, new: replace_key_groups(target, new, key))
@@ -176,7 +175,7 @@ def merge_latest_into(warehouse: Warehouse, source: DataFrame, layer: str, table
                       order_by=VERSION_ORDER) -> None:
     """``upsert_latest`` persisted to a warehouse table, created on first load."""
     if not warehouse.exists(layer, table):
-        warehouse.publish_parts(with_part(dedupe_latest(source, keys, order_by)), layer, table)
+        warehouse.overwrite(dedupe_latest(source, keys, order_by), layer, table, by=load_month(source))
         return
     _merge_parts(warehouse, source, layer, table, list(keys),
                  lambda target, new: upsert_latest(target, new, keys, order_by))

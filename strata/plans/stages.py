@@ -80,23 +80,28 @@ def _report(spark: SparkSession, rows, schema: str) -> DataFrame:
 
 # -- bronze --------------------------------------------------------------------
 
+# Bronze column with the text of a landing record that could not be read.
+UNREADABLE = "_corrupt_record"
+
+
 def bronze_ingestion(ctx: RefreshContext) -> DataFrame:
     """Append every landing folder to its bronze table; rows ingested per feed.
 
-    All feeds of one run carry the same ``_ingested_at``: the context's, or
+    A record that is no valid JSON becomes a row of NULLs with its text in
+    ``UNREADABLE``, to be repaired and loaded again.  All feeds of one run carry the same ``_ingested_at``: the context's, or
     the time the task started.
     """
     stamp = ctx.ingested_at or dt.datetime.now(dt.timezone.utc)
     rows = []
     for feed, (folder, table, fmt) in ctx.feeds.items():
         n = ingest_batch(ctx.warehouse, f"{ctx.landing_root.rstrip('/')}/{folder}", table, fmt,
-                         schema=FEEDS[feed], ingested_at=stamp)
+                         schema=FEEDS[feed], ingested_at=stamp, corrupt_record_column=UNREADABLE)
         rows.append((table, n))
     return _report(ctx.spark, rows, "table_name string, rows_ingested bigint")
 
 
 def bronze_tables(ctx: RefreshContext) -> dict[str, DataFrame]:
-    return {table: ctx.warehouse.scan("bronze", table) for _, table, _ in ctx.feeds.values()}
+    return {table: ctx.warehouse.scan("bronze", table).drop(UNREADABLE) for _, table, _ in ctx.feeds.values()}
 
 
 def bronze_validation(ctx: RefreshContext) -> DataFrame:

@@ -1,43 +1,58 @@
-"""Tables of the pipeline in Spark's catalog.
+"""Tables of the pipeline in Spark's catalog, each changed in one step.
 
 One ``Warehouse`` resolves layer and table names to catalog names, so no job
-hard-codes a catalog or database.  It offers the three sinks the layers use:
-
-* ``append``    -- bronze: add rows, creating the table on the first write.
-  Schemas do not evolve: an append with an unknown column fails and writes
-  nothing.
-* ``overwrite`` -- gold: replace the whole table (rows and schema), so a rerun
-  leaves it unchanged; written as a snapshot too.
-* ``publish_parts`` and ``replace_parts`` -- silver: the table lies in one part
-  for each month of loading.  A merge writes the parts it changes to a new
-  folder, then points them at it; all other parts keep their files.
-
-A failed write leaves the old contents in place, as nothing is pointed at new
-files before they are complete.  There is one writer at a time, which is weaker
-than a transactional table format; where the catalog offers row-level MERGE,
-use ``DataFrame.mergeInto`` instead.
+hard-codes a catalog or database.
+
+A table's rows lie in parts: folders that are written once and never changed.
+A *version* of the table is a catalog table that lists the parts it consists of, and the
+table's own name is a view of its current version.  So every change is one catalog call,
+made once all files are complete:
+
+* ``append`` adds a part to the current version;
+* ``overwrite``, ``replace_parts`` and a new schema make a new version, which shares the
+  parts that stay, and switch the view to it.
+
+Whoever reads meanwhile sees the table wholly before or wholly after the change, and a
+failed write changes nothing.  There is one writer of a table at a time.  Superseded
+files stay until the storage's own retention rules remove them.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.session import new_workspace
 from strata.sources.schemas import INGESTED_AT
 
 LAYERS = ("bronze", "silver", "gold")
 
-# Partition column of merged tables: the month in which a row was loaded.
-PART = "_load_month"
+# Hidden column that names the part a row lies in.
+PART = "_part"
+
+# View properties: the version shown and the one before it.
+VERSION, EARLIER = "strata.version", "strata.earlier"
 
+# Parts named in one statement while a version is being made.
+PARTS_PER_STATEMENT = 500
 
-def with_part(df: DataFrame) -> DataFrame:
-    """Add the part each row belongs to; rows without a load time share one."""
+
+def load_month(df: DataFrame) -> Column:
+    """The month in which a row was loaded; rows without a load time share one."""
     month = F.date_format(INGESTED_AT, "yyyy-MM") if INGESTED_AT in df.columns else F.lit(None)
-    return df.withColumn(PART, F.coalesce(month, F.lit("undated")))
+    return F.coalesce(month, F.lit("undated"))
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Complete contents of a table that no reader sees yet."""
+
+    rows: DataFrame
+    parts: list[str]
 
 
 class Warehouse:
@@ -70,9 +85,6 @@ class Warehouse:
 
     def ensure_layer(self, layer: str) -> None:
         """Create the layer's database if it does not exist yet."""
-        self._ensure_database(layer)
-
-    def _ensure_database(self, layer: str) -> None:
         if layer in self._ready:
             return
         location = f"{self.root}/{layer}"
@@ -85,125 +97,161 @@ class Warehouse:
 
     def scan(self, layer: str, table: str) -> DataFrame:
         """Read a whole table by name."""
-        return self.spark.table(self.name(layer, table)).drop(PART)
+        return self.scan_parts(layer, table).drop(PART)
 
     def scan_parts(self, layer: str, table: str) -> DataFrame:
-        """Read a merged table with the part of each row, in ``PART``.
-
-        A table that is not laid out in parts yet is rewritten so first.
-        """
-        if PART not in self.spark.table(self.name(layer, table)).columns:
-            self.publish_parts(with_part(self.scan(layer, table)), layer, table)
+        """Read a table with the part of each row, in ``PART``."""
         return self.spark.table(self.name(layer, table))
 
-    def location(self, layer: str, table: str) -> str:
-        rows = (self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}")
-                .filter("col_name = 'Location'").collect())
-        return rows[0]["data_type"]
+    def parts(self, layer: str, table: str) -> list[str]:
+        """Names of the parts that make up a table now."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(layer, self._properties(layer, table)[VERSION])}").collect()
+        return [row[0].split("=", 1)[1] for row in rows]
 
-    def table_property(self, layer: str, table: str, key: str) -> str | None:
-        """A table property from the catalog, or None when it is not set."""
+    def _properties(self, layer: str, table: str) -> dict[str, str]:
+        if not self.exists(layer, table):
+            return {}
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)}").collect()
-        values = {r["key"]: r["value"] for r in rows}
-        return values.get(key)
+        return {r["key"]: r["value"] for r in rows if r["key"].startswith("strata.")}
+
+    def table_property(self, layer: str, table: str, key: str) -> str | None:
+        """A table property (its name starts with 'strata.'), or None when it is not set."""
+        return self._properties(layer, table).get(key)
 
     def set_table_property(self, layer: str, table: str, key: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET TBLPROPERTIES ('{key}' = '{value}')")
+        self.spark.sql(f"ALTER VIEW {self.name(layer, table)} SET TBLPROPERTIES ({_pairs({key: value})})")
 
     # -- sinks -------------------------------------------------------------
-    def append(self, df: DataFrame, layer: str, table: str) -> None:
-        """Append rows, creating the table on the first write."""
+    def append(self, df: DataFrame, layer: str, table: str, once: str | None = None) -> None:
+        """Append rows by column name, creating the table on the first write.
+
+        Rows with other columns or types than the table's are refused before anything is
+        written.  ``once`` names the append: if the table has one of that name already,
+        nothing happens, so a repeated append leaves each row once.
+        """
+        self.ensure_layer(layer)
+        name = once or "rows"
         if not self.exists(layer, table):
-            self.publish_snapshot(df, layer, table)
+            self.show(layer, {table: self.stage(df, layer, table, name=name)})
+            return
+        if once and any(part.rsplit(".", 1)[0] == once for part in self.parts(layer, table)):
             return
-        df.write.mode("append").format(self.file_format).saveAsTable(self.name(layer, table))
+        schema = self.scan(layer, table).schema
+        if _types(schema) != _types(df.schema):
+            raise ValueError(f"{self.name(layer, table)} has the columns {schema.simpleString()}, "
+                             f"not {df.schema.simpleString()}")
+        staged = self.stage(df.select(*_quoted(schema.names)), layer, table, name=name)
+        self._add_parts(layer, table, self._properties(layer, table)[VERSION], staged.parts)
 
-    def overwrite(self, df: DataFrame, layer: str, table: str) -> None:
-        """Replace the table's rows and schema with ``df``.
+    def overwrite(self, df: DataFrame, layer: str, table: str, by: Column | None = None) -> None:
+        """Replace the table's rows and schema with ``df``, which may read the table.
 
-        The old contents stay readable until the new ones are written.
+        With ``by`` the rows lie in a part for each of its values.
         """
-        self.publish_snapshot(df, layer, table)
-
-    def _snapshot_path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}/snapshot-{uuid.uuid4().hex}"
+        self.ensure_layer(layer)
+        self.show(layer, {table: self.stage(df, layer, table, by)})
 
-    def publish_snapshot(self, df: DataFrame, layer: str, table: str) -> str:
-        """Write ``df`` as a new snapshot and point the table at it.
+    def stage(self, df: DataFrame, layer: str, table: str, by: Column | None = None,
+              name: str = "rows") -> Staged:
+        """Write rows as new parts of a table without showing them.
 
-        Safe when ``df`` reads the table itself.  A table with other columns
-        is replaced in the catalog once the snapshot is written.  Returns the new
-        location.  Earlier snapshots stay until the storage's own retention
-        rules remove them.
+        With ``by`` there is a part for each of its values, else one called ``name``.
+        A column ``PART`` of the rows is not kept, but ``by`` may use it.
         """
-        self._ensure_database(layer)
-        name = self.name(layer, table)
-        path = self._snapshot_path(layer, table)
-        if not self.exists(layer, table):
-            df.write.format(self.file_format).option("path", path).saveAsTable(name)
-            return path
-        df.write.format(self.file_format).save(path)
-        current = [(f.name, f.dataType) for f in self.spark.table(name).schema]
-        if current == [(f.name, f.dataType) for f in df.schema]:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        elif self.spark.catalog.getTable(name).tableType == "MANAGED":
-            raise ValueError(f"{name} has other columns and owns its files; drop it before replacing it")
+        schema = T.StructType([f for f in df.schema if f.name != PART])
+        written = uuid.uuid4().hex[:16]
+        folder = f"{self._folder(layer, table)}/{written}"
+        if by is None:
+            parts = [f"{name}.{written}"]
+            df.write.format(self.file_format).save(f"{folder}/{PART}={parts[0]}")
         else:
-            # Dropping the name of a table over snapshots keeps their files.
-            self.spark.sql(f"DROP TABLE {name}")
-            self.spark.catalog.createTable(name, path, self.file_format, df.schema)
-        self.spark.catalog.refreshTable(name)
-        return path
-
-    def publish_parts(self, df: DataFrame, layer: str, table: str) -> None:
-        """Write ``df``, which has the column ``PART``, as a table laid out in parts.
-
-        Replaces the table if there is one; ``df`` may read it.
-        """
-        self._ensure_database(layer)
-        name = self.name(layer, table)
-        path = self._snapshot_path(layer, table)
-        if not self.exists(layer, table):
-            _by_part(df).option("path", path).saveAsTable(name, format=self.file_format)
-            return
-        if self.spark.catalog.getTable(name).tableType == "MANAGED":
-            raise ValueError(f"{name} owns its files; drop it before replacing it")
-        _by_part(df).format(self.file_format).save(path)
-        self.spark.sql(f"DROP TABLE {name}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {self.file_format} "
-                       f"PARTITIONED BY ({PART}) LOCATION '{path}'")
-        self.spark.catalog.recoverPartitions(name)
-
-    def replace_parts(self, df: DataFrame, layer: str, table: str, parts: list[str]) -> None:
-        """Replace the named parts of a table by the rows of ``df``.
-
-        ``df`` has the column ``PART`` and may read the table.  The newest part
-        is repointed first: a run stopped in between can leave a row's old
-        version beside the new one, never neither, and merging the same rows
-        again removes the old one.  Superseded files stay until the storage's own
-        retention rules remove them.
+            # Rebalancing gives small parts one file and splits large ones over many tasks.
+            placed = df.withColumn(PART, F.concat_ws(".", by, F.lit(written))).hint("rebalance", F.col(PART))
+            placed.write.format(self.file_format).partitionBy(PART).save(folder)
+            files = self.spark.read.format(self.file_format).schema(placed.schema).load(folder).inputFiles()
+            parts = sorted({file.rsplit("/", 2)[1].split("=", 1)[1] for file in files})
+        rows = self.spark.read.format(self.file_format).schema(schema).load(folder).select(*_quoted(schema.names))
+        return Staged(rows, parts)
+
+    def show(self, layer: str, tables: dict[str, Staged], keep: list[str] | None = None) -> None:
+        """Let tables consist of their staged rows from now on, and of the parts named in ``keep``.
+
+        All versions are complete before the first table is switched.
         """
-        name = self.name(layer, table)
-        path = self._snapshot_path(layer, table)
-        _by_part(df).format(self.file_format).save(path)
-        written = self.spark.read.format(self.file_format).schema(df.schema).load(path)
-        filled = {file.rsplit("/", 2)[1].split("=", 1)[1] for file in written.inputFiles()}
-        present = {row[0].split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        for part in sorted(parts, reverse=True):
-            which, folder = f"PARTITION ({PART} = '{part}')", f"{path}/{PART}={part}"
-            if part in filled and part in present:
-                self.spark.sql(f"ALTER TABLE {name} {which} SET LOCATION '{folder}'")
-            elif part in filled:
-                self.spark.sql(f"ALTER TABLE {name} ADD {which} LOCATION '{folder}'")
-            elif part in present:
-                self.spark.sql(f"ALTER TABLE {name} DROP {which}")
-        self.spark.catalog.refreshTable(name)
-
-
-def _by_part(df: DataFrame) -> DataFrameWriter:
-    # Rebalancing gives small parts one file and splits large ones over many tasks.
-    return df.hint("rebalance", F.col(PART)).write.partitionBy(PART)
+        made = {table: self._make_version(layer, table, staged.rows.schema, [*(keep or []), *staged.parts])
+                for table, staged in tables.items()}
+        for table, version in made.items():
+            self._switch(layer, table, version)
+
+    def replace_parts(self, df: DataFrame, layer: str, table: str, parts: list[str], by: Column) -> None:
+        """Replace the named parts of a table by the rows of ``df``, which may read the table."""
+        schema = self.scan(layer, table).schema
+        rows = df.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema])
+        self.show(layer, {table: self.stage(rows, layer, table, by)},
+                  keep=[part for part in self.parts(layer, table) if part not in set(parts)])
+
+    def add_columns(self, layer: str, table: str, schema: T.StructType) -> None:
+        """Give a table a schema with further columns, which are NULL in the rows it has."""
+        self._switch(layer, table, self._make_version(layer, table, schema, self.parts(layer, table)))
+
+    # -- versions ------------------------------------------------------------
+    def _folder(self, layer: str, table: str) -> str:
+        return f"{self.root}/{layer}/{table}"
+
+    def _make_version(self, layer: str, table: str, schema: T.StructType, parts: list[str]) -> str:
+        version = f"{table}_version_{uuid.uuid4().hex[:16]}"
+        self.spark.sql(f"CREATE TABLE {self.name(layer, version)} ({_ddl(schema)}, {PART} string) "
+                       f"USING {self.file_format} PARTITIONED BY ({PART}) LOCATION '{self._folder(layer, table)}'")
+        for start in range(0, len(parts), PARTS_PER_STATEMENT):
+            self._add_parts(layer, table, version, parts[start:start + PARTS_PER_STATEMENT])
+        return version
+
+    def _add_parts(self, layer: str, table: str, version: str, parts: list[str]) -> None:
+        # A part's name ends with the folder it was written to.
+        places = [f"PARTITION ({PART} = '{part}') "
+                  f"LOCATION '{self._folder(layer, table)}/{part.rsplit('.', 1)[1]}/{PART}={part}'" for part in parts]
+        self.spark.sql(f"ALTER TABLE {self.name(layer, version)} ADD {' '.join(places)}")
+
+    def _switch(self, layer: str, table: str, version: str) -> None:
+        kept = self._properties(layer, table)
+        shown, outdated = kept.get(VERSION), kept.pop(EARLIER, None)
+        kept |= {VERSION: version} | ({EARLIER: shown} if shown else {})
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, table)} TBLPROPERTIES ({_pairs(kept)}) "
+                       f"AS SELECT * FROM {self.name(layer, version)}")
+        if outdated:
+            # Queries that began with the version before the last can still end; this keeps all files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, outdated)}")
+
+
+def part_name(part: str | Column) -> Column:
+    """A part's name without the mark of the write that made it."""
+    return F.regexp_replace(part, r"\.[^.]*$", "")
+
+
+def _quoted(names: list[str]) -> list[str]:
+    return [f"`{name}`" for name in names]
+
+
+def _pairs(properties: dict[str, str]) -> str:
+    return ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+
+
+def _types(schema: T.StructType) -> dict[str, str]:
+    return {f.name: f.dataType.simpleString() for f in schema}
+
+
+def _ddl(kind: T.DataType) -> str:
+    """A type in SQL, with quoted names of fields; a table's schema becomes its columns."""
+    def of(inner: T.DataType) -> str:
+        if isinstance(inner, T.StructType):
+            return f"struct<{', '.join(f'`{f.name}`: {of(f.dataType)}' for f in inner)}>"
+        if isinstance(inner, T.ArrayType):
+            return f"array<{of(inner.elementType)}>"
+        if isinstance(inner, T.MapType):
+            return f"map<{of(inner.keyType)}, {of(inner.valueType)}>"
+        return inner.simpleString()
+
+    return ", ".join(f"`{f.name}` {of(f.dataType)}" for f in kind)
 
 
 def scratch_warehouse(spark: SparkSession, label: str) -> Warehouse:

@@ -161,3 +161,59 @@ def test_inferred_stream_widens_types(spark, tmp_path):
     ingest_stream_inferred(wh, str(landing), "t", checkpoint)
     got = sorted((r.id, r.qty, r.item.sku, r.item.price) for r in wh.scan("bronze", "t").collect())
     assert got == [("a", 1.0, "x", None), ("b", 2.5, "y", 3.5)]
+
+
+@pytest.mark.parametrize("earlier,later,found", [
+    ('{"x": null}', '{"x": 1.5}', [None, 1.5]),
+    ('{"x": [1, 2]}', '{"x": [0.5]}', [[0.5], [1.0, 2.0]]),
+    ('{"x": [{"a": "s"}]}', '{"x": [{"a": "t", "b": 2}]}', [[("s", None)], [("t", 2)]]),
+    ('{"x": []}', '{"x": [{"b": [3]}]}', [[([3],)], None]),
+    ('{"x": 9007199254740993}', '{"x": 90071992547409931234}', [9007199254740993, 90071992547409931234]),
+    ('{"x": 7}', '{"x": "seven"}', ["7", "seven"]),
+])
+def test_inferred_stream_takes_changes_of_type(spark, tmp_path, earlier, later, found):
+    """Made-up changes of one column between two runs of a stream."""
+    from strata.streaming.ingest import ingest_stream_inferred
+    wh = scratch_warehouse(spark, "changes_test")
+    for run, record in enumerate((earlier, later)):
+        _write(tmp_path / "land", f"{run} [a].json", record[:-1] + ', "id": 1}\n')
+        ingest_stream_inferred(wh, str(tmp_path / "land"), "t", str(tmp_path / "ck"))
+
+    def plain(v):
+        return [plain(x) for x in v] if type(v) is list else tuple(plain(x) for x in v) if isinstance(v, tuple) else v
+
+    rows = wh.scan("bronze", "t").collect()
+    assert sorted((plain(row.x) for row in rows), key=str) == sorted(found, key=str)
+    assert {row.id for row in rows} == {1} and len({row._source_file for row in rows}) == 2
+
+
+def test_inferred_stream_reads_each_file_once(spark, tmp_path):
+    from strata.streaming.ingest import ingest_stream_inferred
+    wh = scratch_warehouse(spark, "read_once_test")
+    _write(tmp_path / "land", "a.json", '{"id": 1}\n')
+    ingest_stream_inferred(wh, str(tmp_path / "land"), "t", str(tmp_path / "ck"))
+    # The made-up new text of a file already taken has no say in the schema.
+    _write(tmp_path / "land", "a.json", '{"id": {"not": "a number"}}\n')
+    _write(tmp_path / "land", "b.json", '{"id": 2}\n')
+    ingest_stream_inferred(wh, str(tmp_path / "land"), "t", str(tmp_path / "ck"))
+    assert wh.scan("bronze", "t").schema["id"].dataType == T.LongType()
+
+
+def test_stream_stopped_within_an_append_leaves_each_row_once(spark, tmp_path, monkeypatch):
+    wh = scratch_warehouse(spark, "stopped_append_test")
+    land, checkpoint = tmp_path / "land", str(tmp_path / "ck")
+    _write(land, "a.json", json.dumps(RECORDS[0]) + "\n")
+    ingest_stream(wh, str(land), "t", checkpoint, SCHEMA)
+    _write(land, "b.json", "".join(json.dumps(r) + "\n" for r in RECORDS[1:]))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    # All files of the micro-batch are written, but the table doesn't name them yet.
+    monkeypatch.setattr(wh, "_add_parts", stop)
+    with pytest.raises(Exception):
+        ingest_stream(wh, str(land), "t", checkpoint, SCHEMA)
+    assert wh.scan("bronze", "t").count() == 1
+    monkeypatch.undo()
+    ingest_stream(wh, str(land), "t", checkpoint, SCHEMA)
+    assert wh.scan("bronze", "t").count() == 4

@@ -80,7 +80,7 @@ def test_upsert_latest_never_goes_back(spark):
 def test_failed_snapshot_write_keeps_the_table(spark):
     from pyspark.sql import functions as F
     wh = scratch_warehouse(spark, "failed_write")
-    wh.publish_snapshot(spark.createDataFrame([(1, "a")], SCHEMA), "silver", "t")
+    wh.overwrite(spark.createDataFrame([(1, "a")], SCHEMA), "silver", "t")
     # A made-up failure in the middle of the write.
     broken = spark.createDataFrame([(2, "b")], SCHEMA).withColumn(
         "v", F.when(F.col("k") == 2, F.raise_error(F.lit("boom"))).otherwise(F.col("v")))
@@ -92,7 +92,7 @@ def test_failed_snapshot_write_keeps_the_table(spark):
 def _files_by_month(wh):
     files = {}
     for path in wh.scan("silver", "t").inputFiles():
-        files.setdefault(path.split("_load_month=")[1][:7], set()).add(path)
+        files.setdefault(path.split("_part=")[1][:7], set()).add(path)
     return files
 
 
@@ -123,24 +123,48 @@ def test_a_merge_rewrites_only_the_months_it_changes(spark):
     assert len(state()) == 5
 
 
-def test_a_merge_stopped_halfway_is_mended_by_the_next(spark, monkeypatch):
+def test_a_reader_sees_a_merge_wholly_or_not_at_all(spark, monkeypatch):
     schema = "k int, v string, _ingested_at timestamp"
-    wh = scratch_warehouse(spark, "merge_stopped")
-    old = spark.createDataFrame([(1, "a", dt.datetime(2025, 1, 3)), (2, "b", dt.datetime(2025, 1, 3))], schema)
-    new = spark.createDataFrame([(1, "A", dt.datetime(2025, 2, 3))], schema)
+    wh = scratch_warehouse(spark, "merge_seen")
+    months = [dt.datetime(2025, month, 3) for month in range(1, 7)]
+    old = spark.createDataFrame([(k, "old", month) for k, month in enumerate(months)], schema)
+    new = spark.createDataFrame([(k, "new", dt.datetime(2025, 7, 3)) for k in range(6)], schema)
     merge_into(wh, old, "silver", "t", keys=["k"])
-    run_sql = spark.sql
 
-    def stop_at_old_month(statement, *args, **kwargs):
-        if "ALTER TABLE" in statement and "2025-01" in statement:
+    def state():
+        return sorted((r["k"], r["v"]) for r in wh.scan("silver", "t").collect())
+
+    before, run_sql, seen = wh.scan("silver", "t"), spark.sql, []
+
+    def read_around(statement, *args, **kwargs):
+        seen.append(state())
+        result = run_sql(statement, *args, **kwargs)
+        seen.append(state())
+        return result
+
+    monkeypatch.setattr(spark, "sql", read_around)
+    merge_into(wh, new, "silver", "t", keys=["k"])
+    monkeypatch.undo()
+    whole = [[(k, version) for k in range(6)] for version in ("old", "new")]
+    assert [rows for i, rows in enumerate(seen) if not i or rows != seen[i - 1]] == whole
+    # A query that was set up before the merge still reads what it was set up for.
+    assert {r["v"] for r in before.collect()} == {"old"}
+
+
+def test_a_merge_stopped_before_its_switch_changes_nothing(spark, monkeypatch):
+    wh = scratch_warehouse(spark, "merge_stopped")
+    merge_into(wh, spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA), "silver", "t", keys=["k"])
+    new, run_sql = spark.createDataFrame([(1, "A"), (3, "c")], SCHEMA), spark.sql
+
+    def stop(statement, *args, **kwargs):
+        if "VIEW" in statement:
             raise RuntimeError("stopped")
         return run_sql(statement, *args, **kwargs)
 
-    monkeypatch.setattr(spark, "sql", stop_at_old_month)
+    monkeypatch.setattr(spark, "sql", stop)
     with pytest.raises(RuntimeError):
         merge_into(wh, new, "silver", "t", keys=["k"])
     monkeypatch.undo()
-    spark.catalog.refreshTable(wh.name("silver", "t"))
-    assert {r["k"] for r in wh.scan("silver", "t").collect()} == {1, 2}
+    assert _rows(wh.scan("silver", "t")) == [(1, "a"), (2, "b")]
     merge_into(wh, new, "silver", "t", keys=["k"])
-    assert sorted((r["k"], r["v"]) for r in wh.scan("silver", "t").collect()) == [(1, "A"), (2, "b")]
+    assert _rows(wh.scan("silver", "t")) == [(1, "A"), (2, "b"), (3, "c")]
