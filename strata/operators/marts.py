@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.calendar import calendar_columns
 from strata.functions.columns import line_amount, money_parts, money_sum, money_total, utc_date_from_text
@@ -120,6 +121,31 @@ def fact_orders(silver_orders: DataFrame, silver_lines: DataFrame) -> DataFrame:
         "order_id", "customer_id", "order_date", "line_count", "order_total")
 
 
+def order_document_lines(documents: DataFrame) -> DataFrame:
+    """Order lines of documents that hold an order's items and their quantities in two arrays.
+
+    Columns: ``order_id``, ``product_id``, ``quantity``, ``unit_price`` and ``discount``.  The
+    documents may lack any column or field that no document has had yet; it is NULL then.
+    """
+    def field(name: str, kind: T.DataType) -> bool:
+        return isinstance(kind, T.StructType) and name in kind.names
+
+    has = {f.name: f.dataType for f in documents.schema}
+    none = F.lit(None)
+    lines = documents.select(
+        F.col("order_id") if "order_id" in has else none.alias("order_id"),
+        (F.col("discount") if "discount" in has else none).cast("double").alias("discount"),
+        F.posexplode("items").alias("place", "item"),
+        F.col("quantities") if "quantities" in has else none.cast("array<double>").alias("quantities"))
+    item = lines.schema["item"].dataType
+    return lines.select(
+        F.col("order_id").cast("string").alias("order_id"),
+        (F.col("item.product_id") if field("product_id", item) else none).cast("string").alias("product_id"),
+        F.get("quantities", "place").cast("double").alias("quantity"),
+        (F.col("item.unit_price") if field("unit_price", item) else none).cast("double").alias("unit_price"),
+        "discount")
+
+
 # -- KPI row ------------------------------------------------------------------
 
 def _per_order(sales: DataFrame) -> DataFrame:

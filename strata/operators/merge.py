@@ -128,7 +128,7 @@ def upsert_latest(target: DataFrame, source: DataFrame, keys, order_by=VERSION_O
     return dedupe_latest(target.unionByName(src), keys, order_by)
 
 
-def _merge_parts(warehouse: Warehouse, source: DataFrame, layer: str, table: str,
+def merge_parts(warehouse: Warehouse, source: DataFrame, layer: str, table: str,
                  on: list[str] | Column, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Merge into the parts of a table that hold matches, and add parts for all other rows.
 
@@ -158,7 +158,7 @@ def merge_into(warehouse: Warehouse, source: DataFrame, layer: str, table: str,
     if (keys is None) == (condition is None):
         raise ValueError("give exactly one of keys or condition")
     on = list(keys) if keys is not None else F.expr(condition) if isinstance(condition, str) else condition
-    _merge_parts(warehouse, source, layer, table, on,
+    merge_parts(warehouse, source, layer, table, on,
                  lambda target, new: upsert(target, new, keys=keys, condition=condition, check=check))
 
 
@@ -167,7 +167,7 @@ def replace_groups_into(warehouse: Warehouse, source: DataFrame, layer: str, tab
     if not warehouse.exists(layer, table):
         warehouse.overwrite(source, layer, table, by=load_month(source))
         return
-    _merge_parts(warehouse, source, layer, table, [key],
+    merge_parts(warehouse, source, layer, table, [key],
                  lambda target, new: replace_key_groups(target, new, key))
 
 
@@ -177,5 +177,5 @@ def merge_latest_into(warehouse: Warehouse, source: DataFrame, layer: str, table
     if not warehouse.exists(layer, table):
         warehouse.overwrite(dedupe_latest(source, keys, order_by), layer, table, by=load_month(source))
         return
-    _merge_parts(warehouse, source, layer, table, list(keys),
+    merge_parts(warehouse, source, layer, table, list(keys),
                  lambda target, new: upsert_latest(target, new, keys, order_by))

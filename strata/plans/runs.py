@@ -55,6 +55,14 @@ def silver_clickstream(spark: SparkSession, folder: str) -> DataFrame:
     return _silver_table(spark, folder, "clickstream")
 
 
+def silver_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert changed order lines into silver; the lines that are on their order now."""
+    ctx = _context(spark, "silver_order_items")
+    items = BronzeFolder(spark, folder).table("order_item_records")
+    stages.refresh_silver_table(ctx.warehouse, "order_items", items)
+    return recipes.items_on_order(ctx.warehouse.scan("silver", "order_items"))
+
+
 def order_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Refine bronze orders into silver; the quarantined rows it dropped."""
     ctx = _context(spark, "order_rejects")
@@ -112,6 +120,9 @@ def _orphan_gate(spark: SparkSession, report: DataFrame) -> DataFrame:
     except quality.GateError as error:
         if row["passed"] or not all(str(row[name]) in str(error) for name in ("label", "child_key", "orphan_count")):
             raise
+    else:
+        if row["orphan_count"]:
+            raise AssertionError(f"the orphan gate let {row['orphan_count']} rows of {row['label']} pass")
     return spark.createDataFrame([tuple(row)], report.schema)
 
 

@@ -22,12 +22,14 @@ from strata.sources.schemas import INGESTED_AT, SOURCE_FILE
 
 ORDER_REQUIRED = ("order_id", "customer_id")
 
-# Silver table name -> (key columns, columns that must be present).
+# Silver table name -> (key columns, columns that must be present).  Lines of the plain feed have no key.
 SILVER_KEYS = {
     "orders": (["order_id"], ORDER_REQUIRED),
     "customers": (["customer_id"], ("customer_id",)),
     "products": (["product_id"], ("product_id",)),
     "clickstream": (["event_id"], ("event_id",)),
+    "order_lines": ([], ("order_id",)),
+    "order_items": (["order_id", "line_number"], ("order_id", "line_number")),
 }
 
 
@@ -92,6 +94,25 @@ def silver_order_lines(bronze_lines: DataFrame, by_delivery: bool = False) -> Da
     return latest_load_rows(delivered, "order_id", "_delivery").drop("_delivery")
 
 
+# What decides between the revisions of a line, in the feed that sends changed lines only.
+ORDER_ITEM_ORDER = ("revision", INGESTED_AT, SOURCE_FILE, "removed", "product_id", "quantity", "unit_price")
+
+
+def silver_order_items(bronze_items: DataFrame) -> DataFrame:
+    """The latest revision of every order line that has both keys, removals included.
+
+    A removal stays in the silver table, so an older revision that arrives late can't bring its
+    line back; :func:`items_on_order` leaves removed lines out.
+    """
+    keys, required = SILVER_KEYS["order_items"]
+    return dedupe_latest(require_not_null(bronze_items, required), keys, ORDER_ITEM_ORDER)
+
+
+def items_on_order(silver_items: DataFrame) -> DataFrame:
+    """The lines that are on their order now."""
+    return silver_items.where(~F.coalesce("removed", F.lit(False)))
+
+
 def orders_history(bronze_orders: DataFrame) -> DataFrame:
     """Every version an order has had in silver, with the time it was valid.
 

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import marts, quality
-from strata.operators.merge import merge_into, replace_groups_into
+from strata.operators.merge import merge_into, merge_latest_into, replace_groups_into
 from strata.operators.refine import VERSION_ORDER, rejected_rows
 from strata.plans import silver as recipes
+from strata.plans.gold import Silver
+from strata.plans.parking import merge_or_park
 from strata.sources.ingest import ingest_batch
 from strata.sources.schemas import FEEDS, INGESTED_AT
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Staged, Warehouse
 
 # Feed -> (landing sub-folder, bronze table, landing file format).
 LANDING = {
@@ -43,7 +45,12 @@ CALENDAR_END = "2027-12-31"
 
 @dataclass
 class RefreshContext:
-    """Where a refresh reads and writes, and its parameters."""
+    """Where a refresh reads and writes, and its parameters.
+
+    With ``park_orders``, orders of unknown customers wait in a table of their own instead of
+    stopping the run.  ``staged`` collects gold tables until their gate has passed; where it is
+    None, each is shown as soon as it is written.
+    """
 
     warehouse: Warehouse
     landing_root: str | None = None
@@ -51,6 +58,8 @@ class RefreshContext:
     calendar_start: str = CALENDAR_START
     calendar_end: str = CALENDAR_END
     ingested_at: dt.datetime | None = None
+    park_orders: bool = False
+    staged: dict[str, Staged] | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -151,7 +160,7 @@ def quarantine_rejects(warehouse: Warehouse, table: str, bronze: DataFrame) -> N
     Loads come in order, so those up to the newest one in the rejects table
     were quarantined by an earlier run and are left out.
     """
-    required = recipes.SILVER_KEYS[table][1] if table in recipes.SILVER_KEYS else ("order_id",)
+    required = recipes.SILVER_KEYS[table][1]
     rejects = f"{table}_rejects"
     done = newest_load(warehouse.scan("silver", rejects)) if warehouse.exists("silver", rejects) else None
     warehouse.append(rejected_rows(newer_loads(bronze, done), required), "silver", rejects)
@@ -159,7 +168,7 @@ def quarantine_rejects(warehouse: Warehouse, table: str, bronze: DataFrame) -> N
 
 def refresh_silver_table(warehouse: Warehouse, table: str, bronze: DataFrame,
                          incremental: bool = True, quarantine: bool = True,
-                         by_delivery: bool = False) -> None:
+                         by_delivery: bool = False, park: bool = False) -> None:
     """Merge bronze into one silver table.
 
     Incrementally, only loads newer than the table's watermark are read:
@@ -169,29 +178,37 @@ def refresh_silver_table(warehouse: Warehouse, table: str, bronze: DataFrame,
     on their key; order lines replace an order's whole set of lines.  With
     ``quarantine`` the rows dropped for missing keys go to the table's
     rejects table.  With ``by_delivery`` the landing folders tell apart the
-    deliveries of one load.  The watermark is recorded after the data is committed:
+    deliveries of one load.  With ``park``, orders of unknown customers are kept out (see
+    ``strata.plans.parking``), and those whose customer has arrived come in.  The watermark is recorded after the data is committed:
     a run stopped in between leaves it low, and the next run merges those
     loads again, which changes nothing.
     """
     watermark = silver_watermark(warehouse, table) if incremental else None
     fresh = newer_loads(bronze, watermark)
     through = newest_load(fresh)
-    if through is None and warehouse.exists("silver", table):
+    if through is None and warehouse.exists("silver", table) and not park:
         return
     if quarantine:
         quarantine_rejects(warehouse, table, fresh)
     if table == "order_lines":
         lines = recipes.silver_order_lines(fresh, by_delivery)
         replace_groups_into(warehouse, lines, "silver", table, "order_id")
+    elif table == "order_items":
+        merge_latest_into(warehouse, recipes.silver_order_items(fresh), "silver", table,
+                          recipes.SILVER_KEYS[table][0], recipes.ORDER_ITEM_ORDER)
     elif table == "clickstream":
         merge_into(warehouse, recipes.silver_clickstream(fresh), "silver", table, keys=["event_id"], check=False)
     else:
         build = {"orders": recipes.silver_orders, "customers": recipes.silver_customers,
                  "products": recipes.silver_products}[table]
         keys = recipes.SILVER_KEYS[table][0]
-        source = build(fresh, order_by=recipes.delivery_order() if by_delivery else VERSION_ORDER)
-        # The refined source holds one row per key by construction.
-        merge_into(warehouse, source, "silver", table, keys=keys, check=False)
+        order_by = recipes.delivery_order() if by_delivery else VERSION_ORDER
+        source = build(fresh, order_by=order_by)
+        if park:
+            merge_or_park(warehouse, source, order_by)
+        else:
+            # The refined source holds one row per key by construction.
+            merge_into(warehouse, source, "silver", table, keys=keys, check=False)
     if through is not None:
         warehouse.set_table_property("silver", table, WATERMARK_PROPERTY,
                                      str(max(through, watermark or through)))
@@ -203,15 +220,20 @@ def silver_row_counts(warehouse: Warehouse, tables=SILVER_TABLES) -> DataFrame:
 
 def silver_incremental_processing(ctx: RefreshContext, bronze: dict[str, DataFrame] | None = None,
                                   tables=SILVER_TABLES, incremental: bool = True) -> DataFrame:
-    """Refine bronze orders, customers, products and lines into silver; rows per table.
+    """Refine the run's bronze orders, customers, products and lines into silver; rows per table.
 
     A run loads every delivery since the last one under one ``_ingested_at``,
     so the landing folders decide which delivery of a record is the newest.
     """
     bronze = bronze or bronze_tables(ctx)
+    tables = [table for table in tables if table in bronze]
     ctx.warehouse.ensure_layer("silver")
+    # Which orders wait depends on the customers, so those come first.
+    last = ["orders"] if ctx.park_orders and "orders" in tables else []
     concurrently(lambda t=t: refresh_silver_table(ctx.warehouse, t, bronze[t], incremental, by_delivery=True)
-                 for t in tables)
+                 for t in tables if t not in last)
+    for table in last:
+        refresh_silver_table(ctx.warehouse, table, bronze[table], incremental, by_delivery=True, park=True)
     return silver_row_counts(ctx.warehouse, tables)
 
 
@@ -228,43 +250,77 @@ def silver_validation(ctx: RefreshContext) -> DataFrame:
 
 # -- gold ----------------------------------------------------------------------
 
-def _publish(ctx: RefreshContext, tables: dict[str, DataFrame]) -> DataFrame:
-    """Replace each gold table; rows written per table, observed during the write."""
-    ctx.warehouse.ensure_layer("gold")
+def gold_tables(spark: SparkSession, silver: Silver, names=GOLD_TABLES, calendar_start: str = CALENDAR_START,
+                calendar_end: str = CALENDAR_END) -> dict[str, DataFrame]:
+    """The named dimensions and facts that silver gives, none of them written yet."""
+    build = {
+        "dim_customer": lambda: marts.dim_customer(silver.customers),
+        "dim_product": lambda: marts.dim_product(silver.products),
+        "dim_date": lambda: marts.dim_date(spark, calendar_start, calendar_end),
+        "fact_sales": lambda: silver.fact_sales,
+        "fact_orders": lambda: silver.fact_orders,
+    }
+    return {name: build[name]() for name in names}
 
-    def publish(name: str, df: DataFrame):
-        observed = Observation(f"publish_{name}")
-        ctx.warehouse.overwrite(df.observe(observed, F.count(F.lit(1)).alias("rows")), "gold", name)
-        return name, int(observed.get["rows"])
 
-    rows = concurrently(lambda n=n, d=d: publish(n, d) for n, d in tables.items())
-    return _report(ctx.spark, rows, "table_name string, row_count bigint")
+def stage_gold(warehouse: Warehouse, tables: dict[str, DataFrame]) -> tuple[dict[str, Staged], dict[str, int]]:
+    """Write gold tables without showing them; their rows are counted as they are written."""
+    warehouse.ensure_layer("gold")
 
+    def stage(name: str, df: DataFrame) -> tuple[Staged, int]:
+        observed = Observation(f"stage_{name}")
+        staged = warehouse.stage(df.observe(observed, F.count(F.lit(1)).alias("rows")), "gold", name)
+        return staged, int(observed.get["rows"])
 
-def gold_dimensions(ctx: RefreshContext) -> DataFrame:
-    """Replace the customer, product and date dimensions; rows per table."""
+    done = dict(zip(tables, concurrently(lambda n=n, d=d: stage(n, d) for n, d in tables.items())))
+    return {name: staged for name, (staged, _) in done.items()}, {name: rows for name, (_, rows) in done.items()}
+
+
+def publish_gold(warehouse: Warehouse, silver: Silver) -> None:
+    """Build all of gold and its KPI row, and show them together if no table is empty.
+
+    Otherwise raises one error that names every empty table, and gold stays as it was.
+    """
+    staged, _ = stage_gold(warehouse, gold_tables(warehouse.spark, silver))
+    quality.raise_on_failures(_gold_report(staged), "empty gold table(s)")
+    kpi, _ = stage_gold(warehouse, {"kpi_summary": marts.kpi_summary(staged["fact_sales"].rows)})
+    warehouse.show("gold", staged | kpi)
+
+
+def _gold_report(staged: dict[str, Staged]) -> DataFrame:
+    return quality.non_empty_report({name: table.rows for name, table in staged.items()})
+
+
+def _write_gold(ctx: RefreshContext, names: list[str]) -> DataFrame:
     wh = ctx.warehouse
-    return _publish(ctx, {
-        "dim_customer": marts.dim_customer(wh.scan("silver", "customers")),
-        "dim_product": marts.dim_product(wh.scan("silver", "products")),
-        "dim_date": marts.dim_date(ctx.spark, ctx.calendar_start, ctx.calendar_end),
-    })
+    silver = Silver(**{table: lambda t=table: wh.scan("silver", t) for table in SILVER_TABLES})
+    staged, rows = stage_gold(wh, gold_tables(ctx.spark, silver, names, ctx.calendar_start, ctx.calendar_end))
+    if ctx.staged is None:
+        wh.show("gold", staged)
+    else:
+        ctx.staged.update(staged)
+    return _report(ctx.spark, list(rows.items()), "table_name string, row_count bigint")
+
+
+def gold_dimensions(ctx: RefreshContext) -> DataFrame:
+    """Write the customer, product and date dimensions anew; rows per table."""
+    return _write_gold(ctx, ["dim_customer", "dim_product", "dim_date"])
 
 
 def gold_facts(ctx: RefreshContext) -> DataFrame:
-    """Replace the sales and order facts; rows per table."""
-    wh = ctx.warehouse
-    orders, lines = wh.scan("silver", "orders"), wh.scan("silver", "order_lines")
-    return _publish(ctx, {
-        "fact_sales": marts.fact_sales(lines, orders),
-        "fact_orders": marts.fact_orders(orders, lines),
-    })
+    """Write the sales and order facts anew; rows per table."""
+    return _write_gold(ctx, ["fact_sales", "fact_orders"])
 
 
 def gold_validation(ctx: RefreshContext) -> DataFrame:
-    """Count the five published gold tables; raise once naming every empty one."""
-    report = quality.non_empty_report({t: ctx.warehouse.scan("gold", t) for t in GOLD_TABLES})
+    """Count the run's gold tables; show them together, or raise once naming every empty one."""
+    if ctx.staged:
+        report = _gold_report(ctx.staged)
+    else:
+        report = quality.non_empty_report({t: ctx.warehouse.scan("gold", t) for t in GOLD_TABLES})
     rows = quality.raise_on_failures(report, "empty gold table(s)")
+    if ctx.staged:
+        ctx.warehouse.show("gold", ctx.staged)
     return _report(ctx.spark, [tuple(r) for r in rows], "table_name string, row_count bigint, passed boolean")
 
 
