@@ -401,3 +401,13 @@ SELECT coalesce(l.as_of_date, e.as_of_date) AS as_of_date, coalesce(l.order_date
 FROM later l FULL JOIN earlier e ON l.as_of_date = e.as_of_date AND l.order_date IS NOT DISTINCT FROM e.order_date
 WHERE l.bag IS DISTINCT FROM e.bag
 """
+
+SILVER_ORDER_ITEMS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY order_id, line_number
+    ORDER BY revision DESC NULLS LAST, _ingested_at DESC, _source_file DESC, removed DESC NULLS LAST,
+             product_id DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST) AS rn
+  FROM order_item_records WHERE order_id IS NOT NULL AND line_number IS NOT NULL)
+WHERE rn = 1 AND removed IS NOT TRUE
+"""

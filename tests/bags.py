@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 BRONZE = ("order_records", "order_line_records", "customer_records", "product_records",
-          "clickstream_records")
+          "clickstream_records", "order_item_records")
 
 
 def _norm(v, digits: int):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import from_bronze, from_bronze_sql
+from strata.plans import from_bronze, from_bronze_sql, runs
 from tests.bags import assert_same_bag
 
 CHECKED = [
@@ -25,3 +25,9 @@ def test_matches_sql(spark, request, sample, name):
     df = getattr(from_bronze, name)(spark, folder)
     sql = getattr(from_bronze_sql, f"{name.upper()}_SQL")
     assert_same_bag(df, folder, sql)
+
+
+@pytest.mark.parametrize("sample", ["small", "odd"])
+def test_order_items_match_sql(spark, request, sample):
+    folder = request.getfixturevalue(sample)
+    assert_same_bag(runs.silver_order_items(spark, folder), folder, from_bronze_sql.SILVER_ORDER_ITEMS_SQL)
