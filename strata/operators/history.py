@@ -121,21 +121,28 @@ def kpi_history(bronze_orders: DataFrame, bronze_lines: DataFrame) -> DataFrame:
                           total["customers"].alias("total_customers"), balance_total(total).alias("total_revenue"))
 
 
-def daily_sales_changes(bronze_orders: DataFrame, bronze_lines: DataFrame) -> DataFrame:
+def daily_sales_changes(changes: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """Which order dates' sales each load date changed, with their figures since then.
 
-    Columns: ``as_of_date``, ``order_date`` (NULL for orders without a valid one), ``orders``,
-    ``units``, ``revenue`` and ``previous_revenue``.  An order that moves to another
-    date changes both.  A date's last row has its final sales.
+    ``changes`` comes from :func:`order_changes`.  Columns: ``as_of_date``, ``order_date``
+    (NULL for orders without a valid one), ``orders``, ``units``, ``revenue``, ``previous_revenue``
+    and ``balance``, which a later call takes as ``opening`` (with ``order_date``) to go on from
+    there.  An order that moves to another date changes both.  A date's last row has
+    its final sales.
     """
-    changes = order_changes(bronze_orders, bronze_lines)
     # A new customer alone leaves a date's sales as they are.
     before, after = [F.struct(f"{side}.order_date", f"{side}.lines") for side in ("before", "after")]
+    names = ("orders", *TOTALS)
     per_date = _signed(changes.where(~before.eqNullSafe(after))).groupBy("order_date", "as_of_date").agg(*_sums())
+    if opening is not None:
+        per_date = per_date.unionByName(opening.select(
+            "order_date", F.lit(None).cast("date").alias("as_of_date"), *[F.col(f"balance.{n}").alias(n) for n in names]))
     in_time = Window.partitionBy("order_date").orderBy("as_of_date")
-    total = _running(("orders", *TOTALS), in_time)
+    total = _running(names, in_time)
     figures = per_date.select("order_date", "as_of_date", total["orders"].alias("orders"),
                               F.when(total["counted"] > 0, total["units"]).alias("units"),
-                              balance_total(total).alias("revenue"))
-    return figures.select("as_of_date", "order_date", "orders", "units", "revenue",
-                          F.lag("revenue").over(in_time).alias("previous_revenue"))
+                              balance_total(total).alias("revenue"),
+                              F.struct(*[total[n].cast(per_date.schema[n].dataType).alias(n) for n in names]).alias("balance"))
+    return (figures.withColumn("previous_revenue", F.lag("revenue").over(in_time))
+            .where(F.col("as_of_date").isNotNull())
+            .select("as_of_date", "order_date", "orders", "units", "revenue", "previous_revenue", "balance"))

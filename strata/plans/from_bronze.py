@@ -232,12 +232,6 @@ def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.kpi_history(bronze.orders, bronze.order_lines)
 
 
-def daily_sales_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily sales that each load date changed."""
-    bronze = BronzeFolder(spark, folder)
-    return history.daily_sales_changes(bronze.orders, bronze.order_lines)
-
-
 # -- quality ------------------------------------------------------------------------
 
 def find_orphans(spark: SparkSession, folder: str) -> DataFrame:

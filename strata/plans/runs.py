@@ -8,11 +8,14 @@ returns what the stage leaves behind (the table read back, or its report).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import quality
+from strata.operators.history import load_date
 from strata.plans import stages
 from strata.plans import silver as recipes
 from strata.plans.from_bronze import silver_of
+from strata.plans.live_marts import CHANGES, refresh_daily_sales
 from strata.sources.bronze import BronzeFolder
 from strata.sources.warehouse import scratch_warehouse
 
@@ -63,6 +66,16 @@ def silver_order_items(spark: SparkSession, folder: str) -> DataFrame:
     return recipes.items_on_order(ctx.warehouse.scan("silver", "order_items"))
 
 
+def daily_sales_changes(spark: SparkSession, folder: str, every_months: int = 6) -> DataFrame:
+    """Keep the daily sales mart current, some months of loads at a time; what each load date changed."""
+    wh, bronze = _context(spark, "daily_sales_changes").warehouse, BronzeFolder(spark, folder)
+    dates = bronze.orders.select(load_date().alias("d")).union(bronze.order_lines.select(load_date()))
+    month = F.floor((F.year("d") * 12 + F.month("d")) / every_months)
+    for _, through in sorted(dates.where("d IS NOT NULL").groupBy(month).agg(F.max("d")).collect()):
+        refresh_daily_sales(wh, bronze.orders, bronze.order_lines, through)
+    return wh.scan("gold", CHANGES).drop("balance")
+
+
 def order_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Refine bronze orders into silver; the quarantined rows it dropped."""
     ctx = _context(spark, "order_rejects")

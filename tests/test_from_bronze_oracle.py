@@ -14,7 +14,7 @@ CHECKED = [
     "top_products_by_revenue", "integrity_report", "find_orphans", "find_orphan_lines",
     "find_orphan_line_products", "row_count", "load_audit", "funnel_by_day", "late_arrivals",
     "order_attribution", "products_bought_together", "customer_retention", "discount_by_product",
-    "kpi_history", "daily_sales_changes",
+    "kpi_history",
 ]
 
 
@@ -28,6 +28,7 @@ def test_matches_sql(spark, request, sample, name):
 
 
 @pytest.mark.parametrize("sample", ["small", "odd"])
-def test_order_items_match_sql(spark, request, sample):
+@pytest.mark.parametrize("name", ["silver_order_items", "daily_sales_changes"])
+def test_written_results_match_sql(spark, request, sample, name):
     folder = request.getfixturevalue(sample)
-    assert_same_bag(runs.silver_order_items(spark, folder), folder, from_bronze_sql.SILVER_ORDER_ITEMS_SQL)
+    assert_same_bag(getattr(runs, name)(spark, folder), folder, getattr(from_bronze_sql, f"{name.upper()}_SQL"))
