@@ -16,7 +16,7 @@ def spark():
                             extra_conf={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="strata-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-tests-"))
     yield session
 
 
