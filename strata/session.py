@@ -69,16 +69,14 @@ def shared_scratch(spark: SparkSession) -> str:
     there survive the loss of any executor.  Only a local session may leave it
     unset; a fresh temporary folder is then chosen and set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not re.fullmatch(r"local(\[.*\])?", master):
-            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
-        root = tempfile.mkdtemp(prefix="strata-checkpoint-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        # Spark makes a folder of the session's own below the one it is given.
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {context.master} share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="strata-checkpoint-"))
+    # Without a setting, this is the folder that Spark made below the temporary one.
+    return named or context.getCheckpointDir()
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
