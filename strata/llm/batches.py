@@ -38,6 +38,14 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [text or "" for text in batch.column(column).to_pylist()]
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def hash_share(key: Column, share: float) -> Column:
     """True for about ``share`` of the keys, chosen by their hash."""
     return F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30))

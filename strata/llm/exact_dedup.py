@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from strata.llm.batches import unused_name
 from strata.session import new_workspace
 
 _STATE_CONF = {
@@ -104,11 +105,10 @@ def _compare_texts(docs: DataFrame, groups: DataFrame, text_col: str) -> None:
 
 def drop_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns; see :func:`find_copies`."""
+    own, keep_id, keep_digest = (unused_name(docs, name) for name in ("own_digest", "keep_id", "keep_digest"))
     kept = (find_copies(docs, id_col=id_col, text_col=text_col).where("kept")
-            .select(F.col("doc_id").alias("_keep_id"), F.col("text_sha256").alias("_keep_digest")))
-    digest = _digest(F.col(text_col))
-    staying = docs.withColumn("_digest", digest).join(
-        kept, F.col("_digest").eqNullSafe(F.col("_keep_digest")) & F.col(id_col).eqNullSafe(F.col("_keep_id")),
-        "left_semi")
+            .select(F.col("doc_id").alias(keep_id), F.col("text_sha256").alias(keep_digest)))
+    staying = docs.withColumn(own, _digest(F.col(text_col))).join(
+        kept, F.col(own).eqNullSafe(F.col(keep_digest)) & F.col(id_col).eqNullSafe(F.col(keep_id)), "left_semi")
     # Fully repeated rows, and equal texts under one id, match together.
-    return staying.dropDuplicates(["_digest"]).select(*docs.columns)
+    return staying.dropDuplicates([own]).select(*docs.columns)

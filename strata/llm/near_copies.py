@@ -28,7 +28,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from strata.llm.batches import text_slices, texts_of
+from strata.llm.batches import text_slices, texts_of, unused_name
 from strata.llm.components import connected_components
 from strata.llm.words import mix, word_hashes
 from strata.session import new_workspace
@@ -350,8 +350,8 @@ def drop_near_copies(docs: DataFrame, *, width: int = 5, threshold: int = 75, id
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("keep"))
              .select("keep.doc_id", "keep.text_key"))
     keep = first.union(found.where("n_shingles = 0").select("doc_id", "text_key"))
-    keep = keep.select(F.col("doc_id").alias("_keep_id"), F.col("text_key").alias("_keep_text"))
-    return (docs.withColumn("_text_key", F.xxhash64(text_col))
-            .join(keep, F.col(id_col).eqNullSafe(F.col("_keep_id")) & (F.col("_text_key") == F.col("_keep_text")),
-                  "left_semi")
-            .dropDuplicates([id_col, "_text_key"]).select(*docs.columns))
+    own, keep_id, keep_text = (unused_name(docs, name) for name in ("own_text_key", "keep_id", "keep_text_key"))
+    keep = keep.select(F.col("doc_id").alias(keep_id), F.col("text_key").alias(keep_text))
+    return (docs.withColumn(own, F.xxhash64(text_col))
+            .join(keep, F.col(id_col).eqNullSafe(F.col(keep_id)) & (F.col(own) == F.col(keep_text)), "left_semi")
+            .dropDuplicates([id_col, own]).select(*docs.columns))

@@ -2,7 +2,7 @@
 
 A regular expression proposes spans of each kind.  Number checks (Luhn for
 payment cards, mod 97 for bank accounts) confirm those that have one.  Words
-close before a span that speak of its kind raise its score.
+close to a span that speak of its kind raise its score.
 """
 
 from __future__ import annotations
@@ -29,9 +29,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_LEAST_ACCOUNT = 15
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
-# Score without context, and words that raise it when they stand close before.
+# Score without context, and words that raise it when they stand close by.
 _SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8, "ssn": 0.3}
 _CONTEXT = {
     "email": re.compile(r"e-?mail|contact|write|mailto", re.I),
@@ -81,6 +82,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", at + 1)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts; capitals that follow one after a space may not belong to it."""
+    match = _IBAN.search(text)
+    while match:
+        end = match.end()
+        while end > match.start() and not passes_mod97(text[match.start():end].replace(" ", "")):
+            end = text.rfind(" ", match.start(), end)
+        if end - match.start() >= _LEAST_ACCOUNT:
+            yield match.start(), end
+        else:
+            end = match.start() + 1
+        match = _IBAN.search(text, end)
+
+
 def _digits(text: str) -> str:
     return "".join(char for char in text if "0" <= char <= "9")
 
@@ -101,9 +116,8 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for match in _PHONE.finditer(text):
         if 8 <= len(_digits(match[0])) <= 15:
             yield "phone", *match.span()
-    for match in _IBAN.finditer(text):
-        if passes_mod97(match[0].replace(" ", "")):
-            yield "iban", *match.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for match in _SSN.finditer(text):
         yield "ssn", *match.span()
 
@@ -116,7 +130,9 @@ def find_spans(text: str, threshold: float = 0.5) -> list[Span]:
     """
     spans = []
     for kind, start, end in _proposals(text):
-        near = _CONTEXT[kind].search(text, max(0, start - _CONTEXT_CHARS), start)
+        context = _CONTEXT[kind]
+        near = (context.search(text, max(0, start - _CONTEXT_CHARS), start)
+                or context.search(text, end, end + _CONTEXT_CHARS))
         score = min(1.0, _SCORES[kind] + _CONTEXT_BONUS * bool(near))
         if kind in BASE_KINDS or score >= threshold:
             spans.append(Span(kind, start, end, score))

@@ -12,7 +12,6 @@ its queries' k best, and the groups' results are merged.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -97,35 +96,39 @@ def top_inner_products(vectors: DataFrame, is_query: Column, *, k: int = 5, id_c
     ``is_query`` picks the queries among the rows; candidates are all rows with
     another id.  Rows without id, null vectors and vectors that hold null or
     non-finite values take no part; a shorter vector counts as filled up with
-    zeros.  Queries with fewer than ``k`` candidates get all of them.
+    zeros.  Queries with fewer than ``k`` candidates get all of them.  Exact repeats of a
+    row count once; queries that share an id but differ are answered each.
     """
     value = F.col(vector_col)
     usable = (F.col(id_col).isNotNull() & value.isNotNull()
               & ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
     rows = vectors.where(usable).select(F.col(id_col).cast("long").alias("id"), value.cast("array<double>").alias("v"),
-                                        is_query.alias("q"))
+                                        is_query.alias("q")).distinct()
     total, asked = rows.agg(F.count("*"), F.count_if("q")).first()
     parts, n_packets = max(1, -(-total // PART_ROWS)), max(1, -(-asked // QUERY_PACKET))
-    salt = F.monotonically_increasing_id()
-    packets = rows.where("q").withColumn("packet", F.pmod(F.xxhash64(salt), F.lit(n_packets)))
-    packed = (packets.groupBy("packet").agg(F.collect_list(F.struct("id", "v")).alias("queries"))
+    spread = F.xxhash64("id", "v")
+    packets = rows.where("q").withColumn("packet", F.pmod(spread, F.lit(n_packets)))
+    packed = (packets.groupBy("packet")
+              .agg(F.collect_list(F.struct("id", "v", F.xxhash64("v").alias("version"))).alias("queries"))
               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
-    placed = rows.select(F.pmod(F.xxhash64(salt), F.lit(parts)).cast("int").alias("part"), "id", "v").withColumn(
+    placed = rows.select(F.pmod(spread, F.lit(parts)).cast("int").alias("part"), "id", "v").withColumn(
         "packet", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_packets - 1).cast("long"))))
 
     def search(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
+        out = [pd.DataFrame({"query_id": [], "version": [], "vec_id": [], "score": []}, dtype="int64")]
         for queries in right["queries"] if len(left) else []:
             width = max(max(map(len, left["v"])), max(len(own["v"]) for own in queries))
             query_ids = np.array([own["id"] for own in queries])
             query, ids, scores = search_blocks(
                 left["id"].to_numpy(), _matrix(left["v"], width), query_ids,
                 _matrix([own["v"] for own in queries], width), k)
-            out.append(pd.DataFrame({"query_id": query_ids[query], "vec_id": ids, "score": scores.astype("int64")}))
+            versions = np.array([own["version"] for own in queries])
+            out.append(pd.DataFrame({"query_id": query_ids[query], "version": versions[query], "vec_id": ids,
+                                     "score": scores.astype("int64")}))
         return pd.concat(out)
 
     found = placed.groupBy("part", "packet").cogroup(packed.groupBy("part", "packet")).applyInPandas(
-        search, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        search, "query_id long, version long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -243,3 +243,17 @@ def test_quality_of_held_out_texts(spark, odd_docs, no_docs):
     assert all(0 <= row.score <= 1 for row in quality.score_quality(odd_docs, weights).collect())
     assert quality.keep_good(no_docs, weights).count() == 0
     assert (quality.train_quality_model(no_docs, labels) == 0).all()
+
+
+@pytest.mark.parametrize("text,found", [
+    # Made-up accounts and numbers that pass their checks.
+    ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", ["DE89 3704 0044 0532 0130 00"]),
+    ("AB12 IBAN GB82 WEST 1234 5698 7654 32 EUR", ["GB82 WEST 1234 5698 7654 32"]),
+    ("DE89370400440532013000", ["DE89370400440532013000"]),
+    ("DE88 3704 0044 0532 0130 00 BIC", []),
+    ("219-09-9999 is my social security number", ["219-09-9999"]),
+    ("my social security number: 219-09-9999", ["219-09-9999"]),
+    ("part 219-09-9999 of the list", []),
+])
+def test_accounts_and_context(text, found):
+    assert [text[span.start:span.end] for span in personal_data.find_spans(text)] == found

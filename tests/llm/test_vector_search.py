@@ -24,6 +24,13 @@ def test_odd_vectors(spark):
     assert vector_search.top_inner_products(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(0, [2]), (0, [2]), (0, [-1]), (1, [5]), (1, [5]), (2, [3]), (3, [1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = vector_search.top_inner_products(vectors, F.col("vec_id") == 0, k=2).collect()
+    assert sorted((row.rank, row.vec_id, row.score) for row in found) == [(1, 1, 10), (1, 3, -1), (2, 2, -3), (2, 2, 6)]
+
+
 def test_each_group_has_one_part_and_one_packet_of_queries(spark, monkeypatch, capsys):
     monkeypatch.setattr(vector_search, "PART_ROWS", 40)
     monkeypatch.setattr(vector_search, "QUERY_PACKET", 10)
