@@ -3,8 +3,8 @@
 Every stage takes a session, the documents that the stage before it kept, and
 the folder of the source tables.  ``run`` applies them in turn and writes each
 result to the shared scratch folder, so a lost executor costs one stage at
-most.  The stages keep all columns of the documents; the last one returns where
-each piece of each document lies in which sequence.
+most.  The stages keep all columns of the documents; the last one returns the token
+ids of each piece of each document, and where it lies in which sequence.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 4096."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Every document's token ids and their place in sequences of 4096."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
