@@ -35,6 +35,8 @@ from strata.session import new_workspace
 
 # Shingles one task gathers before it passes them on; bounds its memory.
 GATHERED = 1_000_000
+# Shingles of one hash bucket, about; a task works through its buckets in turn.
+BUCKET_SHINGLES = 1 << 19
 # Sets compared at once with members of their group.
 OTHERS_AT_ONCE, MEMBERS_AT_ONCE = 512, 2048
 
@@ -252,10 +254,13 @@ def _forest(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarr
     return edges[edges[:, 0] != edges[:, 1]]
 
 
-def _set_links(docs: DataFrame, folder: str, width: int, threshold: int) -> DataFrame:
-    """Edges between set keys that connect all sets which links connect."""
+def _set_links(docs: DataFrame, folder: str, width: int, threshold: int, shingles: int) -> DataFrame:
+    """Edges between set keys that connect all sets which links connect.
+
+    ``shingles`` is how many the documents have in all.
+    """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-shingles // BUCKET_SHINGLES))
     shared = (_index_blocks(docs, width, buckets).groupBy("bucket")
               .applyInPandas(_shared_shingles(buckets), "part int, sets binary, sizes binary, tokens binary, uses binary"))
     (shared.groupBy("part")
@@ -315,7 +320,8 @@ def _grouped(docs: DataFrame, width: int, threshold: int, id_col: str, text_col:
     folder = new_workspace(docs.sparkSession, "near-copies")
     _sets_of(docs, width).write.parquet(f"{folder}/documents")
     measured = docs.sparkSession.read.parquet(f"{folder}/documents")
-    roots = connected_components(_set_links(docs, folder, width, threshold))
+    shingles = measured.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    roots = connected_components(_set_links(docs, folder, width, threshold, shingles))
     smallest = measured.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("least"))
     rooted = smallest.join(roots, F.col("set_key") == F.col("node"), "left").withColumn(
         "root", F.coalesce("root", "set_key"))
