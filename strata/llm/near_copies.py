@@ -35,8 +35,9 @@ from strata.session import new_workspace
 
 # Shingles one task gathers before it passes them on; bounds its memory.
 GATHERED = 1_000_000
-# Shingles of one hash bucket, about; a task works through its buckets in turn.
-BUCKET_SHINGLES = 1 << 19
+# Shingles of one hash bucket, at most about; a task works through its buckets in turn, and
+# counts so many shingles of a bucket at once.
+BUCKET_SHINGLES, COUNTED_AT_ONCE = 1 << 22, 1 << 18
 # Sets compared at once with members of their group.
 OTHERS_AT_ONCE, MEMBERS_AT_ONCE = 512, 2048
 
@@ -158,9 +159,15 @@ def _shared_shingles(buckets: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         tokens = tokens[np.repeat(first, counts)]
         sets, sizes, counts = sets[first], sizes[first], counts[first]
         owner = np.repeat(np.arange(len(sets)), counts)
-        _, place, uses = np.unique(tokens, return_inverse=True, return_counts=True)
-        shared = uses[place] > 1
-        owner, tokens, uses = owner[shared], tokens[shared], uses[place[shared]]
+        uses = np.zeros(len(tokens), dtype=np.uint32)
+        shares = np.uint64(len(tokens) // COUNTED_AT_ONCE + 1)
+        share_of = (mix(tokens) % shares).astype(np.uint16)
+        for number in range(int(shares)):
+            own = np.flatnonzero(share_of == number)
+            _, place, n = np.unique(tokens[own], return_inverse=True, return_counts=True)
+            uses[own] = n[place]
+        shared = uses > 1
+        owner, tokens, uses = owner[shared], tokens[shared], uses[shared]
         # The bucket's number tells apart the same 48 bits of different buckets.
         tokens = mix(tokens ^ (bucket << np.uint64(48)))
         target = (sets[owner] >> np.uint64(8)) % np.uint64(buckets)
