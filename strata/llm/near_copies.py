@@ -261,13 +261,9 @@ def _forest(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarr
     return edges[edges[:, 0] != edges[:, 1]]
 
 
-def _set_links(docs: DataFrame, folder: str, width: int, threshold: int, shingles: int) -> DataFrame:
-    """Edges between set keys that connect all sets which links connect.
-
-    ``shingles`` is how many the documents have in all.
-    """
+def _set_links(docs: DataFrame, folder: str, width: int, threshold: int, buckets: int) -> DataFrame:
+    """Edges between set keys that connect all sets which links connect."""
     spark = docs.sparkSession
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-shingles // BUCKET_SHINGLES))
     shared = (_index_blocks(docs, width, buckets).groupBy("bucket")
               .applyInPandas(_shared_shingles(buckets), "part int, sets binary, sizes binary, tokens binary, uses binary"))
     (shared.groupBy("part")
@@ -317,7 +313,8 @@ def _set_links(docs: DataFrame, folder: str, width: int, threshold: int, shingle
         F.col("set_key").alias("a"), F.col("leader").alias("b")).union(beyond)
 
 
-def _grouped(docs: DataFrame, width: int, threshold: int, id_col: str, text_col: str) -> DataFrame:
+def _grouped(docs: DataFrame, width: int, threshold: int, id_col: str, text_col: str,
+             bucket_shingles: int) -> DataFrame:
     """What :func:`near_copy_groups` returns, and ``group_key``.
 
     The key tells components apart even where their documents have no ids or
@@ -328,7 +325,9 @@ def _grouped(docs: DataFrame, width: int, threshold: int, id_col: str, text_col:
     _sets_of(docs, width).write.parquet(f"{folder}/documents")
     measured = docs.sparkSession.read.parquet(f"{folder}/documents")
     shingles = measured.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    roots = connected_components(_set_links(docs, folder, width, threshold, shingles))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, -(-shingles // bucket_shingles))
+    roots = connected_components(_set_links(docs, folder, width, threshold, buckets))
     smallest = measured.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("least"))
     rooted = smallest.join(roots, F.col("set_key") == F.col("node"), "left").withColumn(
         "root", F.coalesce("root", "set_key"))
@@ -340,25 +339,26 @@ def _grouped(docs: DataFrame, width: int, threshold: int, id_col: str, text_col:
 
 
 def near_copy_groups(docs: DataFrame, *, width: int = 5, threshold: int = 75, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+                     text_col: str = "text", bucket_shingles: int = BUCKET_SHINGLES) -> DataFrame:
     """One row per document: ``n_shingles`` and ``component_id``.
 
     Documents link when ``100 * overlap >= threshold * union`` of their
     shingle sets; ``component_id`` is the smallest id that links lead to.  A
     text without words has no shingles and is alone; repeated rows are in one
     component.  ``text_key`` is a hash of the text.  Other columns are ignored.
+    Smaller buckets take less memory and more shuffled bytes.
     """
-    return _grouped(docs, width, threshold, id_col, text_col).drop("group_key")
+    return _grouped(docs, width, threshold, id_col, text_col, bucket_shingles).drop("group_key")
 
 
 def drop_near_copies(docs: DataFrame, *, width: int = 5, threshold: int = 75, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+                     text_col: str = "text", bucket_shingles: int = BUCKET_SHINGLES) -> DataFrame:
     """One document of each group of near copies, with all its columns.
 
     The one with the smallest id stays.  Texts without words all stay; fully
-    repeated rows and rows that share id and text count once.
+    repeated rows and rows that share id and text count once.  ``bucket_shingles`` is as above.
     """
-    found = _grouped(docs, width, threshold, id_col, text_col)
+    found = _grouped(docs, width, threshold, id_col, text_col, bucket_shingles)
     first = (found.where("n_shingles > 0").groupBy("group_key")
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("keep"))
              .select("keep.doc_id", "keep.text_key"))
