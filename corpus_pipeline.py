@@ -17,6 +17,8 @@ from strata.session import new_workspace
 
 # Documents scoring lower are rejected.
 LEAST_QUALITY = 0.3
+# Executors still hold memory of earlier stages when near copies are sought, so buckets are small.
+BUCKET_SHINGLES = 1 << 19
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for each group linked by 75 % equal word shingles."""
-    return near_copies.drop_near_copies(docs)
+    return near_copies.drop_near_copies(docs, bucket_shingles=BUCKET_SHINGLES)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
