@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import instant_from_text, line_amount, money_parts, money_sum, money_total
 from strata.operators.asof import asof_join
 from strata.operators.marts import order_line_totals
+from strata.operators.refine import dedupe_latest
 from strata.sources.schemas import INGESTED_AT
 
 # Products of one basket that a single task pairs with as many others.
@@ -100,3 +101,60 @@ def discount_by_product(silver_orders: DataFrame, silver_lines: DataFrame, bronz
         F.count_if(~has_price).alias("unpriced_lines"), F.sum(F.when(has_price, F.col("quantity"))).alias("units"),
         money_sum(line_amount("quantity", "list_price")).alias("list_revenue"),
         money_sum(F.when(has_price, line_amount())).alias("paid_revenue"))
+
+
+def delivery_times(silver_orders: DataFrame, bronze_orders: DataFrame) -> DataFrame:
+    """Hours from placement to delivery, per month of placement (UTC) and channel.
+
+    Columns: ``order_month``, ``channel``, ``orders``, ``delivered`` (those with both times),
+    ``median_hours`` and ``p90_hours``.  An order is delivered at the first time any of its
+    records says so, whatever came later.  Percentiles are exact: orders are counted per
+    duration first, and running sums over those counts find the orders they fall on.
+    """
+    delivered = (bronze_orders.where(F.col("order_status") == "delivered")
+                 .groupBy("order_id").agg(F.min(instant_from_text("updated_at")).alias("delivered_at")))
+    placed = F.unix_micros(instant_from_text("order_timestamp"))
+    day = F.date_from_unix_date(F.floor(placed / 86_400_000_000).cast("int"))
+    group = ["order_month", "channel"]
+    counted = (silver_orders.join(delivered, "order_id", "left")
+               .groupBy(F.trunc(day, "month").alias("order_month"), F.lower(F.trim("channel")).alias("channel"),
+                        (F.unix_micros("delivered_at") - placed).alias("took"))
+               .agg(F.count("*").alias("orders")))
+    arrived = F.when(F.col("took").isNotNull(), F.col("orders")).otherwise(0)
+    within = F.sum(arrived).over(Window.partitionBy(*group).orderBy(F.col("took").asc_nulls_last()))
+    summed = counted.select("*", arrived.alias("arrived"), within.alias("within"),
+                            F.sum(arrived).over(Window.partitionBy(*group)).alias("all"))
+
+    def hours(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("within") >= percent * F.col("all"), F.col("took"))) / 3_600_000_000
+
+    return summed.groupBy(*group).agg(F.sum("orders").alias("orders"), F.sum("arrived").alias("delivered"),
+                                      hours(50).alias("median_hours"), hours(90).alias("p90_hours"))
+
+
+def abandoned_carts(silver_clickstream: DataFrame, silver_orders: DataFrame, silver_lines: DataFrame) -> DataFrame:
+    """Products still in the cart when a session ended, and when the customer ordered them after all.
+
+    Columns: ``session_id``, ``product_id``, ``customer_id``, ``left_at`` (when the product was put
+    in the cart) and ``ordered_at``, the customer's first order of it from then on, or NULL.
+    The last cart event or purchase of a session and product decides.
+    """
+    moves = (silver_clickstream.dropna(subset=["session_id", "product_id"])
+             .select("session_id", "product_id", "customer_id", "event_id", F.lower("event_type").alias("move"),
+                     instant_from_text("event_time").alias("left_at"))
+             .where(F.col("move").isin("add_to_cart", "remove_from_cart", "purchase") & F.col("left_at").isNotNull()))
+    left = dedupe_latest(moves, ["session_id", "product_id"], ("left_at", "event_id")).where("move = 'add_to_cart'")
+    sales = (silver_lines.select("order_id", "product_id")
+             .join(silver_orders.select("order_id", "customer_id",
+                                        instant_from_text("order_timestamp").alias("ordered_at")), "order_id"))
+    # With time running backwards, the next order is the latest one before.
+    buyer = F.when(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull(),
+                   F.struct("customer_id", "product_id")).alias("buyer")
+
+    def mirrored(time: str) -> Column:
+        return F.timestamp_micros(-F.unix_micros(time)).alias("mirrored")
+
+    found = asof_join(left.select("session_id", "product_id", "customer_id", "left_at", buyer, mirrored("left_at")),
+                      sales.select("ordered_at", buyer, mirrored("ordered_at")),
+                      on="buyer", left_time="mirrored", right_time="mirrored", take=["ordered_at"])
+    return found.select("session_id", "product_id", "customer_id", "left_at", "ordered_at")

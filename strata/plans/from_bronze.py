@@ -226,6 +226,20 @@ def discount_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return reports.discount_by_product(silver.orders, silver.order_lines, BronzeFolder(spark, folder).products)
 
 
+def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from placement to delivery, per month and channel."""
+    orders = BronzeFolder(spark, folder).orders
+    return reports.delivery_times(recipes.silver_orders(orders, ["order_id", "order_status", "channel"]), orders)
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products left in the cart, and when the customer ordered them after all."""
+    silver = silver_of(spark, folder)
+    clicks = BronzeFolder(spark, folder).clickstream.select(
+        "event_id", "session_id", "customer_id", "event_type", "event_time", "product_id", INGESTED_AT, SOURCE_FILE)
+    return reports.abandoned_carts(recipes.silver_clickstream(clicks), silver.orders, silver.order_lines)
+
+
 def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
     """The KPI row after each day's loads."""
     bronze = BronzeFolder(spark, folder)

@@ -358,6 +358,44 @@ SELECT product_id, count(*) FILTER (WHERE list_price IS NULL) AS unpriced_lines,
 FROM priced GROUP BY product_id
 """)
 
+DELIVERY_TIMES_SQL = _with(f"""
+, delivered AS (SELECT order_id, min({_instant("updated_at")}) AS delivered_at FROM order_records
+                WHERE order_status = 'delivered' GROUP BY order_id),
+timed AS (
+  SELECT CAST(date_trunc('month', make_timestamp(epoch_us({_instant("order_timestamp")}))) AS DATE) AS order_month,
+         lower(trim(channel)) AS channel, epoch_us(delivered_at) - epoch_us({_instant("order_timestamp")}) AS took
+  FROM silver_orders LEFT JOIN delivered USING (order_id)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_month, channel ORDER BY took NULLS LAST) AS place,
+         count(took) OVER (PARTITION BY order_month, channel) AS n FROM timed)
+SELECT order_month, channel, count(*) AS orders, count(took) AS delivered,
+       min(took) FILTER (WHERE 2 * place >= n) / 3600000000 AS median_hours,
+       min(took) FILTER (WHERE 10 * place >= 9 * n) / 3600000000 AS p90_hours
+FROM ranked GROUP BY order_month, channel
+""")
+
+ABANDONED_CARTS_SQL = _with(f"""
+, events AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY _ingested_at DESC, _source_file DESC,
+                                 session_id DESC NULLS LAST, customer_id DESC NULLS LAST, event_type DESC NULLS LAST,
+                                 event_time DESC NULLS LAST, product_id DESC NULLS LAST) AS rn
+    FROM clickstream_records WHERE event_id IS NOT NULL) WHERE rn = 1),
+moves AS (
+  SELECT session_id, product_id, customer_id, event_id, lower(event_type) AS move, {_instant("event_time")} AS left_at
+  FROM events WHERE session_id IS NOT NULL AND product_id IS NOT NULL),
+last_moves AS (
+  SELECT *, row_number() OVER (PARTITION BY session_id, product_id ORDER BY left_at DESC, event_id DESC) AS rn
+  FROM moves WHERE left_at IS NOT NULL AND move IN ('add_to_cart', 'remove_from_cart', 'purchase')),
+sales AS (
+  SELECT o.customer_id, l.product_id, {_instant("o.order_timestamp")} AS ordered_at
+  FROM silver_orders o JOIN silver_lines l ON l.order_id = o.order_id)
+SELECT c.session_id, c.product_id, c.customer_id, c.left_at, min(s.ordered_at) AS ordered_at
+FROM last_moves c LEFT JOIN sales s
+  ON s.customer_id = c.customer_id AND s.product_id = c.product_id AND s.ordered_at >= c.left_at
+WHERE c.rn = 1 AND c.move = 'add_to_cart' GROUP BY ALL
+""")
+
 # Silver orders with sales as of the end of each load date, reckoned anew for every one.
 _AS_OF_CTES = f"""
 loads AS (

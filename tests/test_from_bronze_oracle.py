@@ -14,7 +14,7 @@ CHECKED = [
     "top_products_by_revenue", "integrity_report", "find_orphans", "find_orphan_lines",
     "find_orphan_line_products", "row_count", "load_audit", "funnel_by_day", "late_arrivals",
     "order_attribution", "products_bought_together", "customer_retention", "discount_by_product",
-    "kpi_history",
+    "kpi_history", "delivery_times", "abandoned_carts",
 ]
 
 

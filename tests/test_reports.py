@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import instant_from_text
 from strata.operators.asof import asof_join
-from strata.operators.reports import products_bought_together
+from strata.operators.reports import abandoned_carts, delivery_times, products_bought_together
 
 START = dt.datetime(2026, 1, 1)
 
@@ -85,3 +85,37 @@ def test_large_baskets_are_paired_in_parts(spark, basket_products):
     held = {p: 1 + (p in (3, 7)) + (p == 3) for p in range(12)}
     assert got == {(f"p{a:02}", f"p{b:02}"): (1 + ((a, b) == (3, 7)), held[a], held[b])
                    for a in range(12) for b in range(a + 1, 12)}
+
+
+def test_delivery_times_fall_on_an_order(spark):
+    # Ten made-up orders delivered after 1 to 10 hours, one never, one without a time of placement.
+    placed = [(f"o{h}", " Web", "2026-01-31T23:30:00Z") for h in range(1, 12)] + [("o12", None, "soon")]
+    orders = spark.createDataFrame(placed, "order_id string, channel string, order_timestamp string")
+    records = [(f"o{h}", "delivered", f"2026-02-01T{h - 1:02}:30:00") for h in range(1, 11)]
+    records += [("o1", "delivered", "2026-03-01T00:00:00"), ("o2", "paid", "2026-01-31T23:40:00"),
+                ("o12", "delivered", "2026-02-01T00:00:00")]
+    bronze = spark.createDataFrame(records + records, "order_id string, order_status string, updated_at string")
+    got = {tuple(row) for row in delivery_times(orders, bronze).collect()}
+    assert got == {(dt.date(2026, 1, 1), "web", 11, 10, 5.0, 9.0), (None, None, 1, 0, None, None)}
+
+
+def test_abandoned_carts_and_later_orders(spark):
+    def event(number, session, product, customer, kind, minute):
+        return (f"e{number}", session, product, customer, kind, f"2026-01-01T10:{minute:02}:00")
+
+    clicks = spark.createDataFrame([
+        event(1, "s1", "p1", "c1", "ADD_TO_CART", 5), event(2, "s1", "p1", "c1", "page_view", 9),
+        event(3, "s1", "p2", "c1", "add_to_cart", 5), event(4, "s1", "p2", "c1", "remove_from_cart", 6),
+        event(5, "s2", "p1", None, "add_to_cart", 7), event(6, "s3", "p3", "c1", "purchase", 8),
+        event(7, "s3", "p3", "c1", "add_to_cart", 8), event(8, None, "p3", "c1", "add_to_cart", 8),
+    ], "event_id string, session_id string, product_id string, customer_id string, event_type string, event_time string")
+    orders = spark.createDataFrame([
+        ("early", "c1", "2026-01-01T10:04:59"), ("same", "c1", "2026-01-01T10:05:00"),
+        ("late", "c1", "2026-01-02T10:05:00"), ("other", "c2", "2026-01-01T10:09:00"),
+    ], "order_id string, customer_id string, order_timestamp string")
+    lines = spark.createDataFrame([(o, "p1") for o in ("early", "same", "late", "other")] + [("late", None)],
+                                  "order_id string, product_id string")
+    got = {(r.session_id, r.product_id): r.ordered_at and str(r.ordered_at)
+           for r in abandoned_carts(clicks, orders, lines)
+           .withColumn("ordered_at", F.col("ordered_at").cast("string")).collect()}
+    assert got == {("s1", "p1"): "2026-01-01 10:05:00", ("s2", "p1"): None, ("s3", "p3"): None}
