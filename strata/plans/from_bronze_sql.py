@@ -396,6 +396,29 @@ FROM last_moves c LEFT JOIN sales s
 WHERE c.rn = 1 AND c.move = 'add_to_cart' GROUP BY ALL
 """)
 
+ERASE_INACTIVE_CUSTOMERS_SQL = """
+WITH named AS (
+  SELECT upper(trim(customer_id)) AS person, _ingested_at FROM customer_records
+  UNION ALL SELECT upper(trim(customer_id)), _ingested_at FROM order_records
+  UNION ALL SELECT upper(trim(customer_id)), _ingested_at FROM clickstream_records),
+gone AS (SELECT person FROM named WHERE person IS NOT NULL GROUP BY person
+         HAVING max(epoch_us(_ingested_at)) < epoch_us(TIMESTAMP '2026-01-01')),
+erased AS (
+  SELECT order_id FROM order_records WHERE order_id IS NOT NULL AND customer_id IS NOT NULL GROUP BY order_id
+  HAVING bool_and(upper(trim(customer_id)) IN (SELECT person FROM gone))),
+marked AS (
+  SELECT 'customer_records' AS table_name, upper(trim(customer_id)) AS person, NULL AS order_id FROM customer_records
+  UNION ALL SELECT 'order_records', upper(trim(customer_id)), order_id FROM order_records
+  UNION ALL SELECT 'order_line_records', NULL, order_id FROM order_line_records
+  UNION ALL SELECT 'order_item_records', NULL, order_id FROM order_item_records
+  UNION ALL SELECT 'clickstream_records', upper(trim(customer_id)), NULL FROM clickstream_records),
+judged AS (
+  SELECT table_name, coalesce(person IN (SELECT person FROM gone), false)
+                     OR coalesce(order_id IN (SELECT order_id FROM erased), false) AS goes FROM marked)
+SELECT table_name, count(*) FILTER (WHERE goes) AS rows_erased, count(*) FILTER (WHERE NOT goes) AS rows_left
+FROM judged GROUP BY table_name
+"""
+
 # Silver orders with sales as of the end of each load date, reckoned anew for every one.
 _AS_OF_CTES = f"""
 loads AS (

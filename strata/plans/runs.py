@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import quality
+from strata.operators import erasure, quality
 from strata.operators.history import load_date
 from strata.plans import stages
 from strata.plans import silver as recipes
@@ -19,6 +19,11 @@ from strata.plans.live_marts import CHANGES, refresh_daily_sales
 from strata.sources.bronze import BronzeFolder
 from strata.sources.warehouse import scratch_warehouse
 
+# Raw tables with data of customers or of their orders.
+PERSONAL_TABLES = ("customer_records", "order_records", "order_line_records", "order_item_records",
+                   "clickstream_records")
+
+
 def _context(spark: SparkSession, label: str) -> stages.RefreshContext:
     return stages.RefreshContext(warehouse=scratch_warehouse(spark, label))
 
@@ -173,3 +178,24 @@ def silver_orders_history(spark: SparkSession, folder: str) -> DataFrame:
 def silver_orders_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Silver orders as if every bronze load had been upserted in load order."""
     return recipes.replay_loads(BronzeFolder(spark, folder).orders)
+
+
+def erase_inactive_customers(spark: SparkSession, folder: str, since: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """Write the raw tables anew without customers not heard of since an instant; rows erased and left per table.
+
+    The new tables never hold an erased row.  The files they were written from are the
+    owner's to delete.
+    """
+    wh, bronze = scratch_warehouse(spark, "erase_customers"), BronzeFolder(spark, folder)
+    tables = {name: bronze.table(name) for name in PERSONAL_TABLES}
+    naming = [rows for rows in tables.values() if "customer_id" in rows.columns]
+    wh.overwrite(erasure.inactive_customers(naming, F.lit(since).cast("timestamp")), "silver", "inactive_customers")
+    gone = wh.scan("silver", "inactive_customers")
+    wh.overwrite(erasure.orders_of_only(bronze.orders, gone), "silver", "erased_orders")
+    order_ids = wh.scan("silver", "erased_orders")
+    stages.concurrently(
+        lambda name=name, rows=rows: wh.overwrite(erasure.without_customers(rows, gone, order_ids), "bronze", name)
+        for name, rows in tables.items())
+    left = {name: wh.scan("bronze", name).count() for name in tables}
+    return spark.createDataFrame([(name, rows.count() - left[name], left[name]) for name, rows in tables.items()],
+                                 "table_name string, rows_erased long, rows_left long")

@@ -28,7 +28,7 @@ def test_matches_sql(spark, request, sample, name):
 
 
 @pytest.mark.parametrize("sample", ["small", "odd"])
-@pytest.mark.parametrize("name", ["silver_order_items", "daily_sales_changes"])
+@pytest.mark.parametrize("name", ["silver_order_items", "daily_sales_changes", "erase_inactive_customers"])
 def test_written_results_match_sql(spark, request, sample, name):
     folder = request.getfixturevalue(sample)
     assert_same_bag(getattr(runs, name)(spark, folder), folder, getattr(from_bronze_sql, f"{name.upper()}_SQL"))
