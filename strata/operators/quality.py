@@ -35,8 +35,11 @@ def find_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key
 
     A NULL child key is an orphan; NULL parent keys match nothing; repeated
     child rows each appear.  Keys compare exactly (case and padding count).
+
+    The parent keys are hashed, so the child's rows stream past them unsorted and a task's
+    memory depends on its parent keys alone, however many child rows share a key.
     """
-    keys = _parent_keys(parent, parent_key)
+    keys = _parent_keys(parent, parent_key).hint("shuffle_hash")
     return child.join(keys, child[child_key] == keys["_parent_key"], "left_anti")
 
 

@@ -76,3 +76,12 @@ def test_latest_run_defaults_to_the_newest_load_day(spark):
     assert quality.latest_run_start({"a": a, "b": b}) == dt.datetime(2026, 6, 30, tzinfo=utc)
     got = {(r.table_name, r.latest_rows, r.passed) for r in quality.latest_load_report({"a": a, "b": b}).collect()}
     assert got == {("a", 1, True), ("b", 0, False)}
+
+
+def test_orphans_are_found_without_sorting_the_child_rows(spark, capsys):
+    child = spark.createDataFrame([(None,), (1,), (1,), (2,)], "k long")
+    orphans = quality.find_orphans(child, spark.createDataFrame([(1,), (1,), (None,)], "k long"), "k", "k")
+    assert sorted(orphans.collect(), key=str) == [(2,), (None,)]
+    orphans.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
