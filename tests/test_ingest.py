@@ -217,3 +217,15 @@ def test_stream_stopped_within_an_append_leaves_each_row_once(spark, tmp_path, m
     monkeypatch.undo()
     ingest_stream(wh, str(land), "t", checkpoint, SCHEMA)
     assert wh.scan("bronze", "t").count() == 4
+
+
+def test_landing_folders_are_listed_many_to_a_task(spark):
+    from strata.sources.ingest import LISTING_TASKS, listing_many_folders
+    kept = spark.conf.get(LISTING_TASKS)
+    try:
+        spark.conf.set(LISTING_TASKS, "10000")  # what a session has without the pipeline's settings
+        with listing_many_folders(spark):
+            assert spark.conf.get(LISTING_TASKS) == "256"
+        assert spark.conf.get(LISTING_TASKS) == "10000"
+    finally:
+        spark.conf.set(LISTING_TASKS, kept)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators.merge import (
     AmbiguousMergeError,
@@ -168,3 +169,20 @@ def test_a_merge_stopped_before_its_switch_changes_nothing(spark, monkeypatch):
     assert _rows(wh.scan("silver", "t")) == [(1, "a"), (2, "b")]
     merge_into(wh, new, "silver", "t", keys=["k"])
     assert _rows(wh.scan("silver", "t")) == [(1, "A"), (2, "b"), (3, "c")]
+
+
+def test_merge_computes_its_source_once(spark):
+    from strata.sources.warehouse import scratch_warehouse
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(key):
+        seen.add(1)
+        return key
+
+    wh = scratch_warehouse(spark, "merge_once")
+    merge_into(wh, spark.createDataFrame([(1, "old"), (2, "old")], "k long, v string"), "silver", "t", keys=["k"])
+    key = F.udf(count, "long").asNondeterministic()
+    source = spark.createDataFrame([(2, "new"), (3, "new")], "k long, v string").withColumn("k", key("k"))
+    merge_into(wh, source, "silver", "t", keys=["k"], check=False)
+    assert sorted(wh.scan("silver", "t").collect()) == [(1, "old"), (2, "new"), (3, "new")]
+    assert seen.value == 2
