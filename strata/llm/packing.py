@@ -213,24 +213,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, capacity: int = 4096
         counts[row.length] = row.n
     runs = spark.sparkContext.broadcast(_runs(plan_sequences(counts, capacity)))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only lengths and ranks go to Python: long pieces lie together, so a batch of their ids would be large.
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
         key, start, per_sequence, sequence, offset = runs.value
-        for batch in batches:
-            length = batch.column("length").to_numpy(zero_copy_only=False)
-            rank = batch.column("_rank").to_numpy(zero_copy_only=False)
-            run = np.searchsorted(key, (length << 44) + rank, "right") - 1
-            within = rank - start[run]
-            columns = batch.columns[:-1]
-            columns.append(pa.array(sequence[run] + within // per_sequence[run]))
-            columns.append(pa.array(offset[run] + within % per_sequence[run] * length))
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "sequence_id", "offset"])
+        length, rank = (column.to_numpy(zero_copy_only=False) for column in (length, rank))
+        run = np.searchsorted(key, (length << 44) + rank, "right") - 1
+        within = rank - start[run]
+        return pa.StructArray.from_arrays([pa.array(sequence[run] + within // per_sequence[run]),
+                                           pa.array(offset[run] + within % per_sequence[run] * length)],
+                                          ["sequence_id", "offset"])
 
     within_share = Window.partitionBy("length", "_share").orderBy("doc_id", "piece", "ids_crc32")
-    ranked = (pieces.join(first, ["length", "_share"])
-              .withColumn("_rank", F.col("_first") + F.row_number().over(within_share) - 1)
-              .select("doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids, "_rank"))
-    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in ranked.schema.fields[:-1])
-    return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    rank = F.col("_first") + F.row_number().over(within_share) - 1
+    return (pieces.join(first, ["length", "_share"]).withColumn("_place", place("length", rank))
+            .select("doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids, "_place.*"))
 
 
 def _runs(steps: list[Step]) -> tuple[np.ndarray, ...]:

@@ -106,6 +106,14 @@ def test_packing_keeps_every_token(odd_docs, no_docs, spark):
     assert ids == tokenizer.encode("a", add_special_tokens=False).ids + [1]
 
 
+@needs_tokenizers
+def test_token_ids_stay_out_of_python_while_pieces_are_placed(odd_docs):
+    packed = packing.pack_documents(odd_docs, os.path.join(TOKENIZERS, "word_bpe_49k.json"), with_ids=True)
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    to_python = [line for line in plan.splitlines() if "InArrow" in line or "InPandas" in line]
+    assert "ids" in packed.columns and not to_python
+
+
 def fewest_bins(lengths, capacity):
     """Optimal number of bins by trying every placement."""
     best = len(lengths)
